@@ -156,7 +156,7 @@ def induced_subgraph(
         side = ids.withColumnRenamed("id", end)
         side_hubs = None if hubs is None else hubs.select(*keys, F.col("id").alias(end))
         out = skew_join(out, side, [*keys, end], "left_semi", side_hubs)
-    return out
+    return out.select(*edges.columns)
 
 
 def graph_profile(edges: DataFrame) -> DataFrame:

@@ -61,10 +61,13 @@ def skew_join(
     Supports inner, left, left_semi and left_anti joins.
     """
     on = list(on)
+    keep = big.columns if how in ("left_semi", "left_anti") else None
     if heavy is None:
-        return big.join(small, on, how)
-    hot_keys = F.broadcast(heavy.select(*on))
-    big_hot = big.join(hot_keys, on, "left_semi")
-    big_cold = big.join(hot_keys, on, "left_anti")
-    small_hot = small.join(hot_keys, on, "left_semi")
-    return big_hot.join(F.broadcast(small_hot), on, how).unionByName(big_cold.join(small, on, how))
+        out = big.join(small, on, how)
+    else:
+        hot_keys = F.broadcast(heavy.select(*on))
+        big_hot = big.join(hot_keys, on, "left_semi")
+        big_cold = big.join(hot_keys, on, "left_anti")
+        small_hot = small.join(hot_keys, on, "left_semi")
+        out = big_hot.join(F.broadcast(small_hot), on, how).unionByName(big_cold.join(small, on, how))
+    return out.select(*keep) if keep else out

@@ -97,7 +97,8 @@ def foreign_matched_edges(edges: DataFrame, matching: DataFrame) -> DataFrame:
     The join key is the pair itself, so hub vertices do not concentrate it.
     """
     graph_pairs = canonical_edges(edges).distinct()
-    return matching_pairs(matching).distinct().join(graph_pairs, ["src", "dst"], "left_anti")
+    foreign = matching_pairs(matching).distinct().join(graph_pairs, ["src", "dst"], "left_anti")
+    return foreign.select("proposal", "src", "dst")
 
 
 def overmatched_vertices(matching: DataFrame) -> DataFrame:

@@ -96,3 +96,58 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Degree at quantiles 0.5, 0.9, 0.99 and 0.999: ``(q, degree)``."""
     degrees = g.vertex_degrees(edges_table(spark, tables_dir))
     return sketches.approx_quantiles(degrees, "degree", [0.5, 0.9, 0.99, 0.999])
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, over views named
+# after the tables.  The test suite compares each job with its statement.
+
+CANONICAL_EDGES_SQL = "SELECT least(src, dst) AS src, greatest(src, dst) AS dst FROM edges"
+
+GRAPH_VERTICES_SQL = "SELECT src AS id FROM edges UNION SELECT dst FROM edges"
+
+DROP_SELF_LOOPS_SQL = "SELECT src, dst FROM edges WHERE src <> dst"
+
+SIMPLE_GRAPH_SQL = """
+SELECT DISTINCT least(src, dst) AS src, greatest(src, dst) AS dst FROM edges WHERE src <> dst
+"""
+
+VERTEX_DEGREES_SQL = """
+SELECT id, count(*)::BIGINT AS degree
+FROM (SELECT src AS id FROM edges UNION ALL SELECT dst FROM edges)
+GROUP BY id
+"""
+
+DEGREE_HISTOGRAM_SQL = f"""
+SELECT degree, count(*)::BIGINT AS vertices FROM ({VERTEX_DEGREES_SQL}) GROUP BY degree
+"""
+
+TOP_DEGREE_VERTICES_SQL = f"""
+SELECT row_number() OVER (ORDER BY degree DESC, id)::BIGINT AS position, id, degree
+FROM ({VERTEX_DEGREES_SQL})
+QUALIFY position <= 10
+"""
+
+GRAPH_PROFILE_SQL = f"""
+WITH pairs AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges)
+SELECT
+  (SELECT count(*) FROM edges)::BIGINT AS edge_rows,
+  (SELECT count(*) FROM ({GRAPH_VERTICES_SQL}))::BIGINT AS vertices,
+  (SELECT count(*) FROM edges WHERE src = dst)::BIGINT AS self_loops,
+  (SELECT count(*) FROM pairs)::BIGINT AS distinct_pairs,
+  ((SELECT count(*) FROM edges) - (SELECT count(*) FROM pairs))::BIGINT AS repeated_rows,
+  (SELECT coalesce(max(degree), 0) FROM ({VERTEX_DEGREES_SQL}))::BIGINT AS max_degree
+"""
+
+CLUSTER_EDGE_LABELS_SQL = """
+WITH l AS (SELECT id, cluster FROM clusterings WHERE run = 3)
+SELECT e.src, e.dst,
+       CASE WHEN a.id IS NULL THEN 0 ELSE a.cluster END AS src_cluster,
+       CASE WHEN b.id IS NULL THEN 0 ELSE b.cluster END AS dst_cluster
+FROM edges e LEFT JOIN l a ON a.id = e.src LEFT JOIN l b ON b.id = e.dst
+"""
+
+INDUCED_SUBGRAPH_SQL = """
+SELECT src, dst FROM edges
+WHERE src IN (SELECT id FROM clusterings WHERE run = 3)
+  AND dst IN (SELECT id FROM clusterings WHERE run = 3)
+"""

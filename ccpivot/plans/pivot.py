@@ -192,3 +192,156 @@ def open_ended_seed_search(spark: SparkSession, tables_dir: str, log_path: str |
     return read_trials(spark, path)
 
 
+
+
+# Reference SQL (DuckDB).  PIVOT as a recursive query over graphs ``g`` and
+# seeds: ranks by ``(md5('<seed>:<id>'), id)``, then one recursion step per
+# round.  ``{edges}`` is a query giving ``(g, seed, src, dst)``.
+
+PIVOT_SQL_TEMPLATE = """
+WITH RECURSIVE
+e AS ({edges}),
+r AS (
+  SELECT g, seed, id,
+         row_number() OVER (PARTITION BY g, seed ORDER BY md5(seed::VARCHAR || ':' || id::VARCHAR), id) AS rk
+  FROM (SELECT g, seed, src AS id FROM e UNION SELECT g, seed, dst FROM e)),
+adj AS MATERIALIZED (
+  SELECT DISTINCT a.g, a.seed, a.rk AS u, b.rk AS v
+  FROM (SELECT g, seed, src, dst FROM e UNION SELECT g, seed, dst, src FROM e) x
+  JOIN r a ON a.g = x.g AND a.seed = x.seed AND a.id = x.src
+  JOIN r b ON b.g = x.g AND b.seed = x.seed AND b.id = x.dst
+  WHERE x.src <> x.dst),
+s(g, seed, rk, cluster, rnd, piv) AS (
+  SELECT g, seed, rk, NULL::BIGINT, 0, NULL::BOOLEAN FROM r
+  UNION ALL
+  (WITH live AS (SELECT g, seed, rk, rnd FROM s WHERE cluster IS NULL),
+        np AS (SELECT DISTINCT adj.g, adj.seed, adj.u FROM adj
+               JOIN live l ON l.g = adj.g AND l.seed = adj.seed AND l.rk = adj.v
+               WHERE adj.v < adj.u),
+        piv AS (SELECT live.g, live.seed, live.rk FROM live
+                LEFT JOIN np ON np.g = live.g AND np.seed = live.seed AND np.u = live.rk
+                WHERE np.u IS NULL),
+        claim AS (SELECT adj.g, adj.seed, adj.u AS rk, min(adj.v) AS c FROM adj
+                  JOIN piv ON piv.g = adj.g AND piv.seed = adj.seed AND piv.rk = adj.v
+                  GROUP BY adj.g, adj.seed, adj.u)
+   SELECT live.g, live.seed, live.rk, coalesce(piv.rk, claim.c), live.rnd + 1, piv.rk IS NOT NULL
+   FROM live
+   LEFT JOIN piv ON piv.g = live.g AND piv.seed = live.seed AND piv.rk = live.rk
+   LEFT JOIN claim ON claim.g = live.g AND claim.seed = live.seed AND claim.rk = live.rk)),
+c AS (
+  SELECT s.g, s.seed, r.id, r.rk, s.cluster, s.rnd::BIGINT AS rnd, s.piv
+  FROM s JOIN r ON r.g = s.g AND r.seed = s.seed AND r.rk = s.rk
+  WHERE s.cluster IS NOT NULL),
+lab AS (
+  SELECT e.g, e.seed, e.src, e.dst, a.cluster AS cs, b.cluster AS cd FROM e
+  JOIN c a ON a.g = e.g AND a.seed = e.seed AND a.id = e.src
+  JOIN c b ON b.g = e.g AND b.seed = e.seed AND b.id = e.dst),
+sizes AS (SELECT g, seed, cluster, count(*) AS size FROM c GROUP BY g, seed, cluster),
+score AS (
+  SELECT k.g, k.seed, k.vertices, k.rounds, z.clusters,
+         (z.within + m.rows - 2 * coalesce(i.intra, 0))::BIGINT AS disagreements
+  FROM (SELECT g, seed, count(*) AS vertices, max(rnd) AS rounds FROM c GROUP BY g, seed) k
+  JOIN (SELECT g, seed, count(*) AS clusters, sum(size * (size - 1) // 2) AS within FROM sizes GROUP BY g, seed) z
+    ON z.g = k.g AND z.seed = k.seed
+  JOIN (SELECT g, seed, count(*) AS rows FROM e GROUP BY g, seed) m ON m.g = k.g AND m.seed = k.seed
+  LEFT JOIN (SELECT g, seed, count(*) AS intra FROM lab WHERE cs = cd GROUP BY g, seed) i
+    ON i.g = k.g AND i.seed = k.seed)
+"""
+
+_EDGES_SEED_42 = "SELECT 'graph' AS g, 42::BIGINT AS seed, src, dst FROM edges"
+_EDGES_SEEDS_42_TO_45 = (
+    "SELECT 'graph' AS g, s.seed::BIGINT AS seed, src, dst FROM edges, (VALUES (42), (43), (44), (45)) s(seed)"
+)
+_PIVOT_42 = PIVOT_SQL_TEMPLATE.format(edges=_EDGES_SEED_42)
+_PIVOT_42_TO_45 = PIVOT_SQL_TEMPLATE.format(edges=_EDGES_SEEDS_42_TO_45)
+
+CLUSTER_GRAPH_SQL = _PIVOT_42 + "SELECT id, cluster FROM c"
+
+VERTEX_ROUNDS_SQL = _PIVOT_42 + "SELECT id, rnd AS round, piv AS is_pivot FROM c"
+
+PIVOT_SET_SQL = _PIVOT_42 + "SELECT id, rk AS rank FROM c WHERE piv"
+
+CLUSTER_PIVOTS_SQL = _PIVOT_42 + """
+SELECT c.cluster, p.id AS pivot_id, count(*)::BIGINT AS size
+FROM c JOIN r p ON p.rk = c.cluster GROUP BY c.cluster, p.id
+"""
+
+PIVOT_DISAGREEMENTS_SQL = _PIVOT_42 + """
+SELECT vertices::BIGINT AS vertices, clusters::BIGINT AS clusters, rounds::BIGINT AS rounds, disagreements FROM score
+"""
+
+PIVOT_SIZE_HISTOGRAM_SQL = _PIVOT_42 + """
+SELECT size::BIGINT AS size, count(*)::BIGINT AS clusters FROM sizes GROUP BY size
+"""
+
+PIVOT_CLUSTER_QUALITY_SQL = _PIVOT_42 + """
+SELECT z.cluster, z.size::BIGINT AS size, coalesce(i.n, 0)::BIGINT AS internal_rows, coalesce(o.n, 0)::BIGINT AS cut_rows
+FROM sizes z
+LEFT JOIN (SELECT cs AS cluster, count(*) AS n FROM lab WHERE cs = cd GROUP BY cs) i ON i.cluster = z.cluster
+LEFT JOIN (SELECT cl AS cluster, count(*) AS n
+           FROM (SELECT cs AS cl FROM lab WHERE cs <> cd UNION ALL SELECT cd FROM lab WHERE cs <> cd)
+           GROUP BY cl) o ON o.cluster = z.cluster
+"""
+
+PIVOT_VS_SINGLETONS_SQL = _PIVOT_42 + """
+SELECT (SELECT count(*) - 2 * count(*) FILTER (WHERE src = dst) FROM edges)::BIGINT AS singleton_disagreements,
+       disagreements AS pivot_disagreements,
+       ((SELECT count(*) - 2 * count(*) FILTER (WHERE src = dst) FROM edges) - disagreements)::BIGINT AS saved
+FROM score
+"""
+
+SIMPLE_GRAPH_PIVOT_DISAGREEMENTS_SQL = _PIVOT_42 + """,
+p AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src <> dst)
+SELECT (SELECT count(*) FROM p)::BIGINT AS pairs,
+       ((SELECT sum(size * (size - 1) // 2) FROM sizes) + (SELECT count(*) FROM p)
+        - 2 * (SELECT count(*) FROM p JOIN c x ON x.id = p.a JOIN c y ON y.id = p.b WHERE x.cluster = y.cluster))::BIGINT
+        AS disagreements
+"""
+
+PIVOT_ROUND_STATS_SQL = _PIVOT_42 + """
+SELECT k.rnd AS round,
+       (SELECT count(*) FROM c WHERE c.rnd >= k.rnd)::BIGINT AS live_vertices,
+       (SELECT count(*) FROM edges e JOIN c a ON a.id = e.src JOIN c b ON b.id = e.dst
+        WHERE e.src <> e.dst AND a.rnd >= k.rnd AND b.rnd >= k.rnd)::BIGINT AS live_edge_rows,
+       count(*) FILTER (WHERE k.piv)::BIGINT AS pivots,
+       count(*)::BIGINT AS assigned
+FROM c k GROUP BY k.rnd
+"""
+
+RANK_VERTICES_SQL = """
+SELECT id, row_number() OVER (ORDER BY md5('42:' || id::VARCHAR), id) AS rank
+FROM (SELECT src AS id FROM edges UNION SELECT dst FROM edges)
+"""
+
+_FIRST_ROUND = f"""
+WITH r AS ({RANK_VERTICES_SQL}),
+adj AS (SELECT DISTINCT a.rank AS u, b.rank AS v FROM edges e
+        JOIN r a ON a.id = e.src JOIN r b ON b.id = e.dst WHERE e.src <> e.dst),
+und AS (SELECT u, v FROM adj UNION SELECT v, u FROM adj),
+piv AS (SELECT rank FROM r WHERE NOT EXISTS (SELECT 1 FROM und WHERE und.u = r.rank AND und.v < r.rank)),
+asg AS (SELECT rank AS rk, rank AS cluster FROM piv
+        UNION ALL
+        SELECT und.u, min(und.v) FROM und JOIN piv ON piv.rank = und.v GROUP BY und.u)
+"""
+
+FIRST_ROUND_PIVOTS_SQL = _FIRST_ROUND + """
+SELECT id, rank, rank IN (SELECT rank FROM piv) AS is_pivot FROM r
+"""
+
+FIRST_ROUND_ASSIGNMENT_SQL = _FIRST_ROUND + """
+SELECT r.id, asg.cluster FROM asg JOIN r ON r.rank = asg.rk
+"""
+
+RESIDUAL_GRAPH_SQL = _FIRST_ROUND + """
+SELECT e.src, e.dst FROM edges e
+WHERE e.src <> e.dst
+  AND e.src NOT IN (SELECT r.id FROM asg JOIN r ON r.rank = asg.rk)
+  AND e.dst NOT IN (SELECT r.id FROM asg JOIN r ON r.rank = asg.rk)
+"""
+
+SEED_SEARCH_SQL = _PIVOT_42_TO_45 + "SELECT seed, disagreements FROM score"
+
+BEST_SEED_CLUSTERING_SQL = _PIVOT_42_TO_45 + """,
+best AS (SELECT seed FROM score ORDER BY disagreements, seed LIMIT 1)
+SELECT c.id, c.cluster, c.seed FROM c JOIN best USING (seed)
+"""
