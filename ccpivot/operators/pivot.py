@@ -32,7 +32,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -61,6 +61,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.coalesce(target).checkpoint(eager=True)
 
 
+def materialize_observed(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize` that also returns aggregate ``metrics`` of the rows.
+
+    The metrics are gathered by the checkpoint job itself, with no extra job.
+    """
+    obs = Observation()
+    out = materialize(df.observe(obs, *metrics))
+    return out, obs.get
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     """Vertex rows that may be broadcast, from ``spark.sql.autoBroadcastJoinThreshold``."""
     raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
@@ -304,33 +314,23 @@ def pivot_setup(
         ranked = rank_vertices(vt, seed, keys, bucket_digits)
     else:
         ranked = vt.join(ranks.select(*keys, "id", "rank"), [*keys, "id"])
-    R = materialize(ranked.select(*keys, "id", "rank", "degree", "loops"))
-    stats = R.agg(
+    R, stats = materialize_observed(
+        ranked.select(*keys, "id", "rank", "degree", "loops"),
         F.count(F.lit(1)).alias("n"),
-        F.greatest(F.lit(hub_min_degree), F.ceil(F.sum("degree") / F.lit(max_hubs))).cast("long").alias("t"),
-        F.max("degree").alias("top"),
-    ).collect()[0]
-    n = int(stats.n)
+        F.coalesce(F.sum("degree"), F.lit(0)).alias("ends"),
+        F.coalesce(F.max("degree"), F.lit(0)).alias("top"),
+    )
+    n = int(stats["n"])
+    threshold = max(hub_min_degree, -(-int(stats["ends"]) // max_hubs))
     hubs = None
-    if n and stats.top >= stats.t:
+    if n and stats["top"] >= threshold:
         # At most max_hubs vertices can reach the threshold: a bounded broadcast.
-        hubs = materialize(R.where(F.col("degree") >= F.lit(stats.t)).select(*keys, "id", F.col("rank").alias("r")))
+        hubs = materialize(R.where(F.col("degree") >= F.lit(threshold)).select(*keys, "id", F.col("rank").alias("r")))
     small = 0 < n <= broadcast_row_limit(spark)
     pairs = materialize(rank_space_pairs(edges, R, keys, hubs, broadcast=small))
     return R, hubs, pairs, n
 
 
-def _state_counts(state: DataFrame, keys: Sequence[str], hubs_r: DataFrame | None, by_key: bool):
-    """Rows per kind (and per graph when asked), and live hubs: one small job."""
-    marked = state.select(*keys, "kind", "r")
-    if hubs_r is not None:
-        marked = marked.join(F.broadcast(hubs_r.withColumn("_hub", F.lit(1))), [*keys, "r"], "left")
-    else:
-        marked = marked.withColumn("_hub", F.lit(None).cast("int"))
-    group = [*keys, "kind"] if by_key else ["kind"]
-    return marked.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.count("_hub").alias("hubs")).collect()
-
-
 def pivot_clustering(
     edges: DataFrame,
     seed: int | None = None,
@@ -381,32 +381,36 @@ def pivot_clustering(
             parts.append(materialize(live.select(
                 *keys, "r", F.col("r").alias("cluster"), F.lit(True).alias("is_pivot"), round_tag)))
             n_live = 0
-            done_now = sorted(live_keys) if by_key else []
-            live_keys = set()
         else:
-            # The assignments, then the next round's live vertices and pairs
-            # computed from the checkpointed assignments: two small plans.
-            vj = VertexJoin(keys, n_live <= limit, hubs_r)
+            # Checkpoint the assignments first, then the next round's input
+            # computed from them: two small plans.  When the live vertices fit
+            # in a broadcast (a counted bound), pairs never move.
+            small = n_live <= limit
+            if small:
+                hubs_r = None
+            vj = VertexJoin(keys, small, hubs_r)
             pivots = select_pivots(live_edges, live, keys)
             assigned_k = materialize(assign_to_pivots(live_edges, pivots, vj))
             parts.append(assigned_k.select("*", round_tag))
-            state = materialize(_next_state(live_edges, live, assigned_k, vj))
-            counts = _state_counts(state, keys, hubs_r, by_key)
-            n_live = sum(c.n for c in counts if c.kind == "live")
-            n_edges = sum(c.n for c in counts if c.kind == "edge")
-            if hubs_r is not None and not any(c.hubs for c in counts if c.kind == "live"):
+            nxt = _next_state(live_edges, live, assigned_k, vj)
+            if hubs_r is not None:
+                nxt = nxt.join(F.broadcast(hubs_r.withColumn("_hub", F.lit(True))), [*keys, "r"], "left")
+            else:
+                nxt = nxt.withColumn("_hub", F.lit(None).cast("boolean"))
+            state, counts = materialize_observed(nxt, *_state_metrics())
+            if hubs_r is not None and not counts["live_hubs"]:
                 hubs_r = None  # every hub is assigned: no more hub rows to split off
+            n_live, n_edges = int(counts["live"]), int(counts["edge"])
             live = state.where(F.col("kind") == "live").select(*keys, "r")
             live_edges = state.where(F.col("kind") == "edge").select(*keys, "lo", "hi", "lo_hub", "hi_hub")
-            done_now = []
-            if by_key:
-                still = {tuple(c[kk] for kk in keys) for c in counts if c.kind == "live"}
-                done_now = sorted(live_keys - still)
-                live_keys = still
         result.timings.append(time.time() - tr)
-        if done_now:
-            result.assigned, result.rounds = _union_all(parts), k
-            on_graphs_done(result, done_now)
+        if by_key:
+            still = {tuple(r) for r in live.select(*keys).distinct().collect()} if n_live else set()
+            done_now = sorted(live_keys - still)
+            live_keys = still
+            if done_now:
+                result.assigned, result.rounds = _union_all(parts), k
+                on_graphs_done(result, done_now)
     if k:
         result.assigned, result.rounds = _union_all(parts), k
     log.info("pivot: %d rounds in %.2fs", k, time.time() - t0)
@@ -420,23 +424,34 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _next_state(live_edges: DataFrame, live: DataFrame, assigned: DataFrame, vj: VertexJoin) -> DataFrame:
-    """The next round's input as rows of two kinds sharing one schema.
+def _state_metrics() -> list[Column]:
+    """Live vertices, live pairs and live hubs of a round's output."""
+    live = F.col("kind") == "live"
+    return [
+        F.count(F.when(live, 1)).alias("live"),
+        F.count(F.when(F.col("kind") == "edge", 1)).alias("edge"),
+        F.count(F.when(live & F.coalesce(F.col("_hub"), F.lit(False)), 1)).alias("live_hubs"),
+    ]
 
-    ``live``: ``r`` of a vertex still unassigned.  ``edge``: a pair
-    ``(lo, hi)`` with both ends unassigned, with its hub flags.
-    """
+
+def _as_state(df: DataFrame, keys: Sequence[str], kind: str) -> DataFrame:
+    """Rows of one kind in the shared round schema; missing columns are NULL."""
+    none_l = F.lit(None).cast("long")
+    none_b = F.lit(None).cast("boolean")
+    cols = {"r": none_l, "cluster": none_l, "is_pivot": none_b, "lo": none_l, "hi": none_l,
+            "lo_hub": none_b, "hi_hub": none_b}
+    have = set(df.columns)
+    return df.select(*keys, F.lit(kind).alias("kind"),
+                     *[F.col(c) if c in have else v.alias(c) for c, v in cols.items()])
+
+
+def _next_state(live_edges: DataFrame, live: DataFrame, assigned: DataFrame, vj: VertexJoin) -> DataFrame:
+    """The next round's live vertices and pairs, as ``live`` and ``edge`` rows."""
     keys = vj.keys
     gone = assigned.select(*keys, "r")
     next_live = live.join(F.broadcast(gone) if vj.broadcast else gone, [*keys, "r"], "left_anti")
-    next_edges = residual_edges(live_edges, assigned, vj)
-    none_l = F.lit(None).cast("long")
-    none_b = F.lit(None).cast("boolean")
-    return next_live.select(
-        *keys, F.lit("live").alias("kind"), "r", none_l.alias("lo"), none_l.alias("hi"),
-        none_b.alias("lo_hub"), none_b.alias("hi_hub"),
-    ).unionByName(
-        next_edges.select(*keys, F.lit("edge").alias("kind"), none_l.alias("r"), "lo", "hi", "lo_hub", "hi_hub")
+    return _as_state(next_live, keys, "live").unionByName(
+        _as_state(residual_edges(live_edges, assigned, vj), keys, "edge")
     )
 
 
