@@ -164,23 +164,45 @@ class VertexJoin:
         return hot.unionByName(cold)
 
 
+def pair_counts(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``(keys..., a, b, mult)``: each unordered pair once (``a <= b``), loops included.
+
+    ``mult`` counts the given rows of the pair in either direction.  Partial
+    aggregation collapses repeats map-side, before the shuffle.
+    """
+    return (
+        edges.select(*keys, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .groupBy(*keys, "a", "b")
+        .agg(F.count(F.lit(1)).alias("mult"))
+    )
+
+
+def vertex_table_from_pairs(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``(keys..., id, degree, loops)`` from pair counts; a loop adds 2 to the degree."""
+    ends = pairs.select(
+        *keys,
+        F.explode(F.array("a", "b")).alias("id"),
+        "mult",
+        (F.col("a") == F.col("b")).alias("_loop"),
+    )
+    return ends.groupBy(*keys, "id").agg(
+        F.sum("mult").alias("degree"),
+        F.expr("sum(CASE WHEN _loop THEN mult ELSE 0 END) div 2").alias("loops"),
+    )
+
+
 def rank_space_pairs(
-    edges: DataFrame, ranks: DataFrame, keys: Sequence[str] = (), hubs: DataFrame | None = None,
+    counts: DataFrame, ranks: DataFrame, keys: Sequence[str] = (), hubs: DataFrame | None = None,
     broadcast: bool = False,
 ) -> DataFrame:
-    """Distinct non-loop pairs as ``(keys..., lo, hi, mult, lo_hub, hi_hub)`` in rank space.
+    """Non-loop pairs as ``(keys..., lo, hi, mult, lo_hub, hi_hub)`` in rank space.
 
-    ``mult`` counts the given rows of the pair in either direction.  ``ranks``
-    has ``(keys..., id, rank)``.  With ``broadcast`` the ranks are shipped to
-    every task; otherwise rows at ``hubs`` ``(keys..., id)`` join map-side.
+    ``counts`` comes from :func:`pair_counts`; ``ranks`` has ``(keys..., id,
+    rank)``.  With ``broadcast`` the ranks are shipped to every task;
+    otherwise rows at ``hubs`` ``(keys..., id)`` join map-side.
     """
     keys = list(keys)
-    pairs = (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(*keys, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .groupBy(*keys, "a", "b")
-        .agg(F.count(F.lit(1)).alias("mult"))
-    )
+    pairs = counts.where(F.col("a") != F.col("b"))
     if hubs is None:
         marked = ranks.withColumn("hub", F.lit(False))
     else:
@@ -309,7 +331,10 @@ def pivot_setup(
     if seed is None and ranks is None and "seed" not in keys:
         raise ValueError("give a seed, ranks, or a 'seed' key column")
     spark = edges.sparkSession
-    vt = vertex_table(edges, keys)
+    # The input is read once: pair counts feed both the vertex table and the
+    # rank-space pairs.
+    counts = materialize(pair_counts(edges, keys))
+    vt = vertex_table_from_pairs(counts, keys)
     if ranks is None:
         ranked = rank_vertices(vt, seed, keys, bucket_digits)
     else:
@@ -327,7 +352,7 @@ def pivot_setup(
         # At most max_hubs vertices can reach the threshold: a bounded broadcast.
         hubs = materialize(R.where(F.col("degree") >= F.lit(threshold)).select(*keys, "id", F.col("rank").alias("r")))
     small = 0 < n <= broadcast_row_limit(spark)
-    pairs = materialize(rank_space_pairs(edges, R, keys, hubs, broadcast=small))
+    pairs = materialize(rank_space_pairs(counts, R, keys, hubs, broadcast=small))
     return R, hubs, pairs, n
 
 
@@ -397,7 +422,11 @@ def pivot_clustering(
                 nxt = nxt.join(F.broadcast(hubs_r.withColumn("_hub", F.lit(True))), [*keys, "r"], "left")
             else:
                 nxt = nxt.withColumn("_hub", F.lit(None).cast("boolean"))
-            state, counts = materialize_observed(nxt, *_state_metrics())
+            metrics = _state_metrics()
+            if by_key:
+                live_key = F.when(F.col("kind") == "live", F.struct(*keys))
+                metrics.append(F.collect_set(live_key).alias("live_keys"))
+            state, counts = materialize_observed(nxt, *metrics)
             if hubs_r is not None and not counts["live_hubs"]:
                 hubs_r = None  # every hub is assigned: no more hub rows to split off
             n_live, n_edges = int(counts["live"]), int(counts["edge"])
@@ -405,7 +434,8 @@ def pivot_clustering(
             live_edges = state.where(F.col("kind") == "edge").select(*keys, "lo", "hi", "lo_hub", "hi_hub")
         result.timings.append(time.time() - tr)
         if by_key:
-            still = {tuple(r) for r in live.select(*keys).distinct().collect()} if n_live else set()
+            # The graphs of a batch are few: their live set comes with the counts.
+            still = {tuple(r) for r in counts["live_keys"]} if n_live else set()
             done_now = sorted(live_keys - still)
             live_keys = still
             if done_now:

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ccpivot.operators.graph import graph_vertices, vertex_degrees, vertex_hubs
+from ccpivot.operators.graph import graph_vertices, vertex_degrees
 from ccpivot.operators.skew import skew_join
 
 # Runs are replicated over the graph's vertices; a table with more runs than
@@ -95,45 +95,59 @@ class RunScoring:
     ``universe``: ``(run, id, cluster, listed, degree)`` for every graph vertex
     and listed id of each covered run, cluster 0 for an unlisted vertex.
     ``labeled``: ``(run, src, dst, c_src, c_dst)`` for every edge row and run.
+
+    The vertex degrees and the universe are checkpointed once, with their row
+    counts observed on the way; the edge rows then join the universe through a
+    broadcast when it is under the broadcast limit, and otherwise through a
+    shuffle with hub vertices (at most ``max_heavy`` of them) joined map-side.
     """
 
-    def __init__(self, edges: DataFrame, clustering: DataFrame, runs: DataFrame | None = None,
-                 hubs: DataFrame | None = None):
+    def __init__(self, edges: DataFrame, clustering: DataFrame, runs=None, hubs: DataFrame | None = None):
+        from ccpivot.operators.pivot import broadcast_row_limit, materialize, materialize_observed
+        from ccpivot.operators.skew import DEFAULT_MAX_HEAVY, DEFAULT_MIN_HEAVY_ROWS
+
+        spark = edges.sparkSession
         self.edges = edges
-        runs_df = covered_runs(clustering) if runs is None else runs
-        self.runs = _run_list(runs_df)
-        listed = clustering.join(F.broadcast(runs_df.select("run").distinct()), ["run"], "left_semi").select(
-            "run", "id", "cluster"
+        if runs is None:
+            runs = covered_runs(clustering)
+        self.runs = sorted(runs) if isinstance(runs, (list, tuple, set)) else _run_list(runs)
+        run_lits = [F.lit(r) for r in self.runs]
+        listed = clustering.where(F.col("run").isin(self.runs)).select("run", "id", "cluster")
+        degrees, dstats = materialize_observed(
+            vertex_degrees(edges),
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum("degree"), F.lit(0)).alias("ends"),
+            F.coalesce(F.max("degree"), F.lit(0)).alias("top"),
         )
-        degrees = vertex_degrees(edges)
-        self.hubs = vertex_hubs(edges) if hubs is None else hubs
-        graph = _per_run_vertices(degrees.select("id"), self.runs) if self.runs else listed.select("run", "id").limit(0)
-        u = graph.join(listed, ["run", "id"], "full_outer")
-        u = u.join(degrees, ["id"], "left")
-        self.universe = u.select(
-            "run",
-            "id",
-            F.coalesce("cluster", F.lit(0)).cast("long").alias("cluster"),
-            F.col("cluster").isNotNull().alias("listed"),
-            F.coalesce("degree", F.lit(0)).cast("long").alias("degree"),
+        self.edge_rows = int(dstats["ends"]) // 2
+        if hubs is None:
+            threshold = max(DEFAULT_MIN_HEAVY_ROWS, -(-int(dstats["ends"]) // DEFAULT_MAX_HEAVY))
+            hubs = materialize(degrees.where(F.col("degree") >= threshold).select("id")) if dstats["top"] >= threshold else None
+        self.hubs = hubs
+        graph = degrees.select(F.explode(F.array(*run_lits)).alias("run"), "id") if self.runs else listed.select("run", "id").limit(0)
+        u = graph.join(listed, ["run", "id"], "full_outer").join(degrees, ["id"], "left")
+        self.universe, ustats = materialize_observed(
+            u.select(
+                "run",
+                "id",
+                F.coalesce("cluster", F.lit(0)).cast("long").alias("cluster"),
+                F.col("cluster").isNotNull().alias("listed"),
+                F.coalesce("degree", F.lit(0)).cast("long").alias("degree"),
+            ),
+            F.count(F.lit(1)).alias("rows"),
         )
+        small = int(ustats["rows"]) <= broadcast_row_limit(spark)
         self.sizes = cluster_sizes(listed)
-        lab = skew_join(
-            edges.select("src", "dst"),
-            self.universe.select(F.col("id").alias("src"), "run", F.col("cluster").alias("c_src")),
-            ["src"],
-            "inner",
-            self.hubs.select(F.col("id").alias("src")),
-        )
-        hub_runs = self.hubs.select(F.explode(F.array(*[F.lit(r) for r in self.runs] or [F.lit(None)])).alias("run"),
-                                    F.col("id").alias("dst"))
-        self.labeled = skew_join(
-            lab,
-            self.universe.select("run", F.col("id").alias("dst"), F.col("cluster").alias("c_dst")),
-            ["run", "dst"],
-            "inner",
-            hub_runs,
-        )
+        src_side = self.universe.select(F.col("id").alias("src"), "run", F.col("cluster").alias("c_src"))
+        dst_side = self.universe.select("run", F.col("id").alias("dst"), F.col("cluster").alias("c_dst"))
+        e = edges.select("src", "dst")
+        if small:
+            lab = e.join(F.broadcast(src_side), ["src"]).join(F.broadcast(dst_side), ["run", "dst"])
+        else:
+            src_hubs = None if hubs is None else hubs.select(F.col("id").alias("src"))
+            dst_hubs = None if hubs is None else hubs.select(F.explode(F.array(*run_lits)).alias("run"), F.col("id").alias("dst"))
+            lab = skew_join(skew_join(e, src_side, ["src"], "inner", src_hubs), dst_side, ["run", "dst"], "inner", dst_hubs)
+        self.labeled = lab.select("run", "src", "dst", "c_src", "c_dst")
 
     def intra_degrees(self) -> DataFrame:
         """``(run, id, intra_degree)``: edge-row ends whose other end shares the cluster."""
@@ -166,7 +180,7 @@ class RunScoring:
         The sum of vertex costs in closed form:
         ``2*within - missing + 2*edge_rows - 4*intra_rows``, halved toward zero.
         """
-        m = self.edges.agg(F.count(F.lit(1)).cast("long")).scalar()
+        m = F.lit(self.edge_rows).cast("long")
         within = self.sizes.groupBy("run").agg(F.expr("sum(size * (size - 1) div 2)").alias("within"))
         missing = self.universe.groupBy("run").agg(
             F.sum(F.when(F.col("listed"), 0).otherwise(1)).cast("long").alias("missing")

@@ -56,21 +56,24 @@ def verify_clusterings(edges: DataFrame, clustering: DataFrame, strict: bool = F
     status); strict: only 'ok' runs get a score.  Malformed and duplicate runs
     never do.
     """
-    checks = clustering_checks(edges, clustering)
+    from ccpivot.operators.pivot import materialize
+
+    checks = materialize(clustering_checks(edges, clustering))
     scored_status = ["ok"] if strict else ["ok", "vertex_mismatch"]
-    runs = checks.where(F.col("status").isin(scored_status)).select("run")
-    scoring = RunScoring(edges, clustering, runs=runs)
-    if not scoring.runs:
+    # One row per run: the runs to score are a short list.
+    runs = [r.run for r in checks.where(F.col("status").isin(scored_status)).select("run").collect()]
+    if not runs:
         return checks.withColumn("disagreements", F.lit(None).cast("long"))
-    scores = scoring.run_scores().select("run", "disagreements")
+    scores = RunScoring(edges, clustering, runs=runs).run_scores().select("run", "disagreements")
     return checks.join(scores, ["run"], "left").select(
         "run", "status", "duplicates", "missing", "extra", "disagreements"
     )
 
 
-def complete_runs(edges: DataFrame, clustering: DataFrame) -> DataFrame:
-    """Runs that list every graph vertex once, no other id and no null label: ``(run)``."""
-    return clustering_checks(edges, clustering).where(F.col("status") == "ok").select("run")
+def complete_runs(edges: DataFrame, clustering: DataFrame) -> list:
+    """Runs that list every graph vertex once, no other id and no null label."""
+    checks = clustering_checks(edges, clustering)
+    return sorted(r.run for r in checks.where(F.col("status") == "ok").select("run").collect())
 
 
 # ---------------------------------------------------------------- matchings
