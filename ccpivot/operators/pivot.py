@@ -256,6 +256,22 @@ def residual_edges(live_edges: DataFrame, assigned: DataFrame, vj: VertexJoin) -
     return vj.join(vj.join(live_edges, "lo", gone, "left_anti"), "hi", gone, "left_anti")
 
 
+def pivot_round(
+    live_edges: DataFrame, live: DataFrame, vj: VertexJoin
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One synchronous round as lazy plans: ``(assigned, live_edges', live')``.
+
+    ``assigned`` is ``(keys..., r, cluster, is_pivot)``; the residual pairs
+    and live vertices keep their ranks.  :func:`pivot_clustering` runs the
+    same steps with a checkpoint after the assignments.
+    """
+    keys = vj.keys
+    assigned = assign_to_pivots(live_edges, select_pivots(live_edges, live, keys), vj)
+    gone = assigned.select(*keys, "r")
+    next_live = live.join(F.broadcast(gone) if vj.broadcast else gone, [*keys, "r"], "left_anti")
+    return assigned, residual_edges(live_edges, assigned, vj), next_live
+
+
 @dataclass
 class PivotResult:
     """The outcome of :func:`pivot_clustering`; every table is lazy over checkpoints.
@@ -574,8 +590,8 @@ def first_round(
     live = R.select(*keys, F.col("rank").alias("r"))
     vj = VertexJoin(keys, 0 < n <= broadcast_row_limit(edges.sparkSession),
                     None if hubs is None else hubs.select(*keys, "r"))
-    pivots = select_pivots(pairs, live, keys)
-    return R, hubs, assign_to_pivots(pairs, pivots, vj)
+    assigned, _, _ = pivot_round(pairs, live, vj)
+    return R, hubs, assigned
 
 
 def cluster_quality(result: PivotResult) -> DataFrame:

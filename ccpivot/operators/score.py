@@ -201,3 +201,34 @@ class RunScoring:
             w.cast("long").alias("within"),
             "missing",
         ).select("run", F.expr("_total div 2").alias("disagreements"), "cut_rows", "intra_rows", "within", "missing")
+
+
+def _as_runs(clustering: DataFrame) -> tuple[DataFrame, bool]:
+    if "run" in clustering.columns:
+        return clustering, False
+    return clustering.withColumn("run", F.lit(0).cast("long")), True
+
+
+def _single(df: DataFrame, added: bool) -> DataFrame:
+    return df.drop("run") if added else df
+
+
+def intra_degrees(edges: DataFrame, clustering: DataFrame) -> DataFrame:
+    """``([run,] id, intra_degree)``: edge-row ends whose other end shares the cluster.
+
+    ``clustering`` is ``(id, cluster)`` or, for many runs at once, ``(run, id, cluster)``.
+    """
+    cl, added = _as_runs(clustering)
+    return _single(RunScoring(edges, cl).intra_degrees(), added)
+
+
+def vertex_disagreements(edges: DataFrame, clustering: DataFrame) -> DataFrame:
+    """``([run,] id, cluster, cluster_size, degree, intra_degree, cost)`` per vertex."""
+    cl, added = _as_runs(clustering)
+    return _single(RunScoring(edges, cl).vertex_costs(), added)
+
+
+def disagreements(edges: DataFrame, clustering: DataFrame) -> DataFrame:
+    """``([run,] disagreements)``: the objective, lenient about missing and extra vertices."""
+    cl, added = _as_runs(clustering)
+    return _single(RunScoring(edges, cl).run_scores().select("run", "disagreements"), added)

@@ -171,29 +171,30 @@ def best_seed_clustering(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def open_ended_seed_search(spark: SparkSession, tables_dir: str, log_path: str | None = None,
-                           trials: int | None = 4, first_seed: int | None = None) -> DataFrame:
+                           trials: int | None = 4, first_seed: int | None = None,
+                           batch_size: int = 4) -> DataFrame:
     """Consecutive seeds from a random first seed, each trial logged as it ends.
 
-    ``trials=None`` runs until the process is stopped; a restart with the same
-    log and first seed skips the logged seeds.  Returns the logged trials.
+    Seeds run in batches of ``batch_size``.  ``trials=None`` runs until the
+    process is stopped; a restart with the same log and first seed skips the
+    logged seeds.  Returns the logged trials.
     """
     import secrets
 
+    from ccpivot.sources.text import read_trials
+
     start = first_seed if first_seed is not None else secrets.randbelow(2**31 - 1)
     path = log_path or _new_output(spark, "open-search")
     edges = edges_table(spark, tables_dir)
     log.info("open-ended search from seed %d, log %s", start, path)
     s = start
     while trials is None or s < start + trials:
-        search.seed_trials(edges, [s], log_path=path, batch_size=1)
-        s += 1
-    from ccpivot.sources.text import read_trials
-
+        n = batch_size if trials is None else min(batch_size, start + trials - s)
+        search.seed_trials(edges, list(range(s, s + n)), log_path=path, batch_size=batch_size)
+        s += n
     return read_trials(spark, path)
 
 
-
-
 # Reference SQL (DuckDB).  PIVOT as a recursive query over graphs ``g`` and
 # seeds: ranks by ``(md5('<seed>:<id>'), id)``, then one recursion step per
 # round.  ``{edges}`` is a query giving ``(g, seed, src, dst)``.

@@ -80,3 +80,15 @@ def test_score_equals_brute_force(spark):
     df = spark.createDataFrame([(1, v, c) for v, c in labels.items()], "run long, id long, cluster long")
     s = RunScoring(edges_df(spark, pairs), df)
     assert s.run_scores().collect()[0].disagreements == brute_force_disagreements(pairs, labels)
+
+
+def test_single_clustering_without_run_column(spark):
+    from ccpivot.operators.score import disagreements, intra_degrees, vertex_disagreements
+
+    edges = edges_df(spark, BRIDGE)
+    cl = spark.createDataFrame([(i, 1 if i <= 3 else 4) for i in range(1, 7)], "id long, cluster long")
+    assert disagreements(edges, cl).collect()[0].disagreements == 1
+    assert sorted((r.id, r.cost) for r in vertex_disagreements(edges, cl).collect()) == list(
+        zip(range(1, 7), [0, 0, 1, 1, 0, 0]))
+    assert sorted((r.id, r.intra_degree) for r in intra_degrees(edges, cl).collect()) == list(
+        zip(range(1, 7), [2, 2, 2, 2, 2, 2]))
