@@ -137,7 +137,18 @@ class RunScoring:
             F.count(F.lit(1)).alias("rows"),
         )
         small = int(ustats["rows"]) <= broadcast_row_limit(spark)
-        self.sizes = cluster_sizes(listed)
+        # Cluster sizes: a cluster with at least 1/max_heavy of the listed rows
+        # is large; there are few of those, and they join map-side.
+        self.sizes, sstats = materialize_observed(
+            cluster_sizes(listed),
+            F.coalesce(F.sum("size"), F.lit(0)).alias("rows"),
+            F.coalesce(F.max("size"), F.lit(0)).alias("top"),
+        )
+        big = max(DEFAULT_MIN_HEAVY_ROWS, -(-int(sstats["rows"]) // DEFAULT_MAX_HEAVY))
+        self.big_clusters = (
+            materialize(self.sizes.where(F.col("size") >= big).select("run", "cluster"))
+            if sstats["top"] >= big else None
+        )
         src_side = self.universe.select(F.col("id").alias("src"), "run", F.col("cluster").alias("c_src"))
         dst_side = self.universe.select("run", F.col("id").alias("dst"), F.col("cluster").alias("c_dst"))
         e = edges.select("src", "dst")
@@ -160,7 +171,8 @@ class RunScoring:
 
     def vertex_costs(self) -> DataFrame:
         """``(run, id, cluster, cluster_size, degree, intra_degree, cost)``."""
-        u = self.universe.join(self.sizes.withColumnRenamed("size", "cluster_size"), ["run", "cluster"], "left")
+        u = skew_join(self.universe, self.sizes.withColumnRenamed("size", "cluster_size"), ["run", "cluster"], "left",
+                      self.big_clusters)
         u = u.join(self.intra_degrees(), ["run", "id"], "left")
         size = F.when(F.col("listed"), F.coalesce("cluster_size", F.lit(0))).otherwise(F.lit(0)).cast("long")
         intra = F.coalesce("intra_degree", F.lit(0)).cast("long")

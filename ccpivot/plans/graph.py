@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ccpivot.operators import graph as g
 from ccpivot.operators import sketches
+from ccpivot.operators.skew import skew_join
 from ccpivot.sources.tables import clusterings_table, edges_table
 
 # The clustering run used by the labelling jobs.
@@ -65,10 +66,12 @@ def cluster_edge_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     edges = edges_table(spark, tables_dir)
     labels = _run_labels(spark, tables_dir).withColumn("_listed", F.lit(True))
+    hubs = g.vertex_hubs(edges)
     out = edges
     for end in ("src", "dst"):
         side = labels.select(F.col("id").alias(end), F.col("cluster").alias(f"{end}_cluster"), F.col("_listed").alias(f"_{end}"))
-        out = out.join(side, [end], "left")
+        # Rows at hub vertices join a broadcast of the hubs' labels (a few rows each).
+        out = skew_join(out, side, [end], "left", hubs.select(F.col("id").alias(end)))
         out = out.withColumn(
             f"{end}_cluster", F.when(F.col(f"_{end}").isNull(), F.lit(0)).otherwise(F.col(f"{end}_cluster"))
         )
