@@ -334,6 +334,7 @@ def pivot_setup(
     max_hubs: int = DEFAULT_MAX_HEAVY,
     hub_min_degree: int = DEFAULT_MIN_HEAVY_ROWS,
     bucket_digits: int = DEFAULT_RANK_BUCKET_DIGITS,
+    seeds: Sequence[int] | None = None,
 ) -> tuple[DataFrame, DataFrame | None, DataFrame, int]:
     """Checkpoint the vertex ranks, the hub list and the rank-space pairs.
 
@@ -342,15 +343,24 @@ def pivot_setup(
     at least ``sum(degree) / max_hubs`` (and ``hub_min_degree``), so at most
     ``max_hubs`` rows; None when empty.  ``pairs``: ``(keys..., lo, hi, mult,
     lo_hub, hi_hub)``.  ``n``: vertices over all graphs.
+
+    With ``seeds``, every graph is ranked once per seed and a ``seed`` key is
+    added; pair counts and degrees, which do not depend on the seed, are
+    computed once and only then copied per seed.
     """
     keys = list(keys)
-    if seed is None and ranks is None and "seed" not in keys:
+    if seed is None and ranks is None and not seeds and "seed" not in keys:
         raise ValueError("give a seed, ranks, or a 'seed' key column")
     spark = edges.sparkSession
     # The input is read once: pair counts feed both the vertex table and the
     # rank-space pairs.
     counts = materialize(pair_counts(edges, keys))
     vt = vertex_table_from_pairs(counts, keys)
+    if seeds:
+        per_seed = F.explode(F.array(*[F.lit(int(x)).cast("long") for x in seeds])).alias("seed")
+        vt = vt.select("*", per_seed)
+        counts = counts.select("*", per_seed)
+        keys = [*keys, "seed"]
     if ranks is None:
         ranked = rank_vertices(vt, seed, keys, bucket_digits)
     else:
@@ -383,13 +393,16 @@ def pivot_clustering(
     hub_min_degree: int = DEFAULT_MIN_HEAVY_ROWS,
     bucket_digits: int = DEFAULT_RANK_BUCKET_DIGITS,
     on_graphs_done: Callable[[PivotResult, list[tuple]], None] | None = None,
+    seeds: Sequence[int] | None = None,
 ) -> PivotResult:
     """Cluster ``edges`` ``(keys..., src, dst)`` with seeded parallel PIVOT.
 
     Runs Spark jobs: a few to set up, then two checkpoints and one count per
     round.  ``ranks`` ``(keys..., id, rank)`` fixes the permutation instead of
-    the seed.  ``on_graphs_done(result, keys)`` is called as soon as some
-    graphs (for example the seeds of a batch) have no live vertex left.  If
+    the seed.  ``seeds`` runs one graph per seed and key, with a ``seed`` key
+    column in every result table.  ``on_graphs_done(result, keys)`` is called
+    as soon as some graphs (for example the seeds of a batch) have no live
+    vertex left.  If
     ``max_rounds`` is reached with live vertices the run fails rather than
     return a partial clustering.
     """
@@ -398,8 +411,10 @@ def pivot_clustering(
     t0 = time.time()
     R, hubs, pairs, n = pivot_setup(
         edges, seed, keys=keys, ranks=ranks, max_hubs=max_hubs, hub_min_degree=hub_min_degree,
-        bucket_digits=bucket_digits,
+        bucket_digits=bucket_digits, seeds=seeds,
     )
+    if seeds:
+        keys = [*keys, "seed"]
     result = PivotResult(keys, seed, R, hubs, pairs, spark.createDataFrame([], _assigned_schema(R, keys)), 0, n)
     log.info("pivot setup %.2fs, %d vertices", time.time() - t0, n)
     limit = broadcast_row_limit(spark)
