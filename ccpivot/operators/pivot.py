@@ -226,14 +226,18 @@ def rank_space_pairs(
     )
 
 
-def select_pivots(live_edges: DataFrame, live: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def select_pivots(
+    live_edges: DataFrame, live: DataFrame, keys: Sequence[str] = (), broadcast: bool = False
+) -> DataFrame:
     """Live vertices ``(keys..., r)`` ranked below all live neighbours.
 
     A vertex that is the higher end of any live pair is not a pivot.  The
     distinct is computed map-side first, so a hub sends one row per task.
+    With ``broadcast`` (the live vertices, which bound the non-pivots, fit
+    under the broadcast limit) the live vertices are not shuffled.
     """
     not_pivot = live_edges.select(*keys, F.col("hi").alias("r")).distinct()
-    return live.join(not_pivot, [*keys, "r"], "left_anti")
+    return live.join(F.broadcast(not_pivot) if broadcast else not_pivot, [*keys, "r"], "left_anti")
 
 
 def assign_to_pivots(live_edges: DataFrame, pivots: DataFrame, vj: VertexJoin) -> DataFrame:
@@ -266,7 +270,7 @@ def pivot_round(
     same steps with a checkpoint after the assignments.
     """
     keys = vj.keys
-    assigned = assign_to_pivots(live_edges, select_pivots(live_edges, live, keys), vj)
+    assigned = assign_to_pivots(live_edges, select_pivots(live_edges, live, keys, vj.broadcast), vj)
     gone = assigned.select(*keys, "r")
     next_live = live.join(F.broadcast(gone) if vj.broadcast else gone, [*keys, "r"], "left_anti")
     return assigned, residual_edges(live_edges, assigned, vj), next_live
@@ -445,7 +449,7 @@ def pivot_clustering(
             if small:
                 hubs_r = None
             vj = VertexJoin(keys, small, hubs_r)
-            pivots = select_pivots(live_edges, live, keys)
+            pivots = select_pivots(live_edges, live, keys, broadcast=small)
             assigned_k = materialize(assign_to_pivots(live_edges, pivots, vj))
             parts.append(assigned_k.select("*", round_tag))
             nxt = _next_state(live_edges, live, assigned_k, vj)
