@@ -102,10 +102,14 @@ class RunScoring:
     shuffle with hub vertices (at most ``max_heavy`` of them) joined map-side.
     """
 
-    def __init__(self, edges: DataFrame, clustering: DataFrame, runs=None, hubs: DataFrame | None = None):
+    def __init__(self, edges: DataFrame, clustering: DataFrame, runs=None, hubs: DataFrame | None = None,
+                 max_heavy: int | None = None, min_heavy_rows: int | None = None):
         from ccpivot.operators.pivot import broadcast_row_limit, materialize, materialize_observed
         from ccpivot.operators.skew import DEFAULT_MAX_HEAVY, DEFAULT_MIN_HEAVY_ROWS
 
+        max_heavy = max_heavy or DEFAULT_MAX_HEAVY
+        min_heavy_rows = min_heavy_rows or DEFAULT_MIN_HEAVY_ROWS
+
         spark = edges.sparkSession
         self.edges = edges
         if runs is None:
@@ -121,7 +125,7 @@ class RunScoring:
         )
         self.edge_rows = int(dstats["ends"]) // 2
         if hubs is None:
-            threshold = max(DEFAULT_MIN_HEAVY_ROWS, -(-int(dstats["ends"]) // DEFAULT_MAX_HEAVY))
+            threshold = max(min_heavy_rows, -(-int(dstats["ends"]) // max_heavy))
             hubs = materialize(degrees.where(F.col("degree") >= threshold).select("id")) if dstats["top"] >= threshold else None
         self.hubs = hubs
         graph = degrees.select(F.explode(F.array(*run_lits)).alias("run"), "id") if self.runs else listed.select("run", "id").limit(0)
@@ -144,7 +148,7 @@ class RunScoring:
             F.coalesce(F.sum("size"), F.lit(0)).alias("rows"),
             F.coalesce(F.max("size"), F.lit(0)).alias("top"),
         )
-        big = max(DEFAULT_MIN_HEAVY_ROWS, -(-int(sstats["rows"]) // DEFAULT_MAX_HEAVY))
+        big = max(min_heavy_rows, -(-int(sstats["rows"]) // max_heavy))
         self.big_clusters = (
             materialize(self.sizes.where(F.col("size") >= big).select("run", "cluster"))
             if sstats["top"] >= big else None

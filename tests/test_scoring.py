@@ -92,3 +92,22 @@ def test_single_clustering_without_run_column(spark):
         zip(range(1, 7), [0, 0, 1, 1, 0, 0]))
     assert sorted((r.id, r.intra_degree) for r in intra_degrees(edges, cl).collect()) == list(
         zip(range(1, 7), [2, 2, 2, 2, 2, 2]))
+
+
+def test_hub_and_large_cluster_paths_agree(spark, data_dir):
+    from ccpivot.sources.tables import clusterings_table, edges_table
+
+    tables = f"{data_dir}/sf0.001"
+    edges, cl = edges_table(spark, tables), clusterings_table(spark, tables)
+    plain = RunScoring(edges, cl)
+    want = sorted(tuple(r) for r in plain.vertex_costs().collect())
+    want_runs = sorted(tuple(r) for r in plain.run_scores().collect())
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        forced = RunScoring(edges, cl, max_heavy=1000, min_heavy_rows=5)
+        assert forced.hubs is not None and forced.big_clusters is not None
+        assert sorted(tuple(r) for r in forced.vertex_costs().collect()) == want
+        assert sorted(tuple(r) for r in forced.run_scores().collect()) == want_runs
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
