@@ -168,10 +168,14 @@ def pair_counts(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``(keys..., a, b, mult)``: each unordered pair once (``a <= b``), loops included.
 
     ``mult`` counts the given rows of the pair in either direction.  Partial
-    aggregation collapses repeats map-side, before the shuffle.
+    aggregation collapses repeats map-side, before the shuffle.  A row with a
+    missing endpoint fails the job rather than become a loop.
     """
+    from ccpivot.operators.graph import canonical_edges
+
     return (
-        edges.select(*keys, F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        canonical_edges(edges, keys=keys)
+        .select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"))
         .groupBy(*keys, "a", "b")
         .agg(F.count(F.lit(1)).alias("mult"))
     )
