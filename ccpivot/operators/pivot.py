@@ -546,12 +546,14 @@ def pivot_scores(result: PivotResult) -> DataFrame:
     never by pairing the members of a cluster.
     """
     k = result.keys
-    sizes = result.assigned.groupBy(*k, "cluster").agg(F.count(F.lit(1)).alias("size"))
+    sizes = result.assigned.groupBy(*k, "cluster").agg(
+        F.count(F.lit(1)).alias("size"), F.max("round").alias("_last")
+    )
     cluster_stats = sizes.groupBy(*k).agg(
         F.count(F.lit(1)).alias("clusters"),
         F.expr("sum(size * (size - 1) div 2)").alias("within"),
+        F.max("_last").alias("rounds"),
     )
-    rounds = result.assigned.groupBy(*k).agg(F.max("round").alias("rounds"))
     lab = result.labeled_pairs()
     same = F.col("c_lo") == F.col("c_hi")
     pair_stats = lab.groupBy(*k).agg(
@@ -564,7 +566,7 @@ def pivot_scores(result: PivotResult) -> DataFrame:
         F.expr("sum(degree) div 2").alias("edge_rows"),
         F.sum("loops").cast("long").alias("loops"),
     )
-    out = _combine(k, vstats, [cluster_stats, rounds, pair_stats])
+    out = _combine(k, vstats, [cluster_stats, pair_stats])
 
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
