@@ -89,6 +89,18 @@ def coverage_diff(edges: DataFrame, clustering: DataFrame) -> DataFrame:
     )
 
 
+def graph_degrees(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """Checkpointed ``(id, degree)`` with its vertex count, degree sum and largest degree."""
+    from ccpivot.operators.pivot import materialize_observed
+
+    return materialize_observed(
+        vertex_degrees(edges),
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("degree"), F.lit(0)).alias("ends"),
+        F.coalesce(F.max("degree"), F.lit(0)).alias("top"),
+    )
+
+
 class RunScoring:
     """Shared frames for the lenient score of the covered runs of a clustering table.
 
@@ -103,7 +115,8 @@ class RunScoring:
     """
 
     def __init__(self, edges: DataFrame, clustering: DataFrame, runs=None, hubs: DataFrame | None = None,
-                 max_heavy: int | None = None, min_heavy_rows: int | None = None):
+                 max_heavy: int | None = None, min_heavy_rows: int | None = None,
+                 degrees: tuple[DataFrame, dict] | None = None):
         from ccpivot.operators.pivot import broadcast_row_limit, materialize, materialize_observed
         from ccpivot.operators.skew import DEFAULT_MAX_HEAVY, DEFAULT_MIN_HEAVY_ROWS
 
@@ -117,12 +130,7 @@ class RunScoring:
         self.runs = sorted(runs) if isinstance(runs, (list, tuple, set)) else _run_list(runs)
         run_lits = [F.lit(r) for r in self.runs]
         listed = clustering.where(F.col("run").isin(self.runs)).select("run", "id", "cluster")
-        degrees, dstats = materialize_observed(
-            vertex_degrees(edges),
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum("degree"), F.lit(0)).alias("ends"),
-            F.coalesce(F.max("degree"), F.lit(0)).alias("top"),
-        )
+        degrees, dstats = degrees or graph_degrees(edges)
         self.edge_rows = int(dstats["ends"]) // 2
         if hubs is None:
             threshold = max(min_heavy_rows, -(-int(dstats["ends"]) // max_heavy))

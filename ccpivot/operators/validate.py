@@ -23,7 +23,7 @@ def duplicate_vertices(clustering: DataFrame) -> DataFrame:
     )
 
 
-def clustering_checks(edges: DataFrame, clustering: DataFrame) -> DataFrame:
+def clustering_checks(edges: DataFrame, clustering: DataFrame, degrees: tuple[DataFrame, dict] | None = None) -> DataFrame:
     """Per run: ``status, duplicates, missing, extra`` without the score.
 
     status is 'malformed' (a null label), else 'duplicate_vertex', else
@@ -31,8 +31,12 @@ def clustering_checks(edges: DataFrame, clustering: DataFrame) -> DataFrame:
     counted as ``n - |listed ids that are graph vertices|``, so no per-run copy
     of the vertex set is built.
     """
-    V = graph_vertices(edges).withColumn("in_graph", F.lit(True))
-    n = V.agg(F.count(F.lit(1)).cast("long")).scalar()
+    if degrees is None:
+        V = graph_vertices(edges).withColumn("in_graph", F.lit(True))
+        n = V.agg(F.count(F.lit(1)).cast("long")).scalar()
+    else:
+        V = degrees[0].select("id", F.lit(True).alias("in_graph"))
+        n = F.lit(int(degrees[1]["n"])).cast("long")
     listed = clustering.select("run", "id").distinct().join(V, ["id"], "left")
     cover = listed.groupBy("run").agg(
         F.sum(F.when(F.col("in_graph"), 1).otherwise(0)).cast("long").alias("_hit"),
@@ -57,14 +61,16 @@ def verify_clusterings(edges: DataFrame, clustering: DataFrame, strict: bool = F
     never do.
     """
     from ccpivot.operators.pivot import materialize
+    from ccpivot.operators.score import graph_degrees
 
-    checks = materialize(clustering_checks(edges, clustering))
+    degrees = graph_degrees(edges)
+    checks = materialize(clustering_checks(edges, clustering, degrees))
     scored_status = ["ok"] if strict else ["ok", "vertex_mismatch"]
     # One row per run: the runs to score are a short list.
     runs = [r.run for r in checks.where(F.col("status").isin(scored_status)).select("run").collect()]
     if not runs:
         return checks.withColumn("disagreements", F.lit(None).cast("long"))
-    scores = RunScoring(edges, clustering, runs=runs).run_scores().select("run", "disagreements")
+    scores = RunScoring(edges, clustering, runs=runs, degrees=degrees).run_scores().select("run", "disagreements")
     return checks.join(scores, ["run"], "left").select(
         "run", "status", "duplicates", "missing", "extra", "disagreements"
     )
