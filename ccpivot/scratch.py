@@ -1,16 +1,16 @@
-"""Intermediate tables of one run, kept in the session's checkpoint folder.
+"""The session's shared checkpoint folder, and fresh folders under it.
 
-Iterative jobs (PIVOT rounds, seed batches, streams) cut their lineage by
-writing each round to Parquet under ``spark.checkpoint.dir``, a folder that
-every executor can reach.  Reading the table back gives Spark exact sizes for
-its join planning and keeps the plan of round k independent of rounds 1..k-1.
+Iterative jobs (PIVOT rounds, seed batches) cut their lineage with
+``DataFrame.checkpoint``, which writes under ``spark.checkpoint.dir``, a folder
+every executor can reach.  Outputs written without an explicit folder go to a
+fresh folder beside them.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,52 +43,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Scratch:
-    """A fresh folder for the tables of one run.
+    """A fresh folder for the files of one run, under the checkpoint folder.
 
-    Only tables written through this object are ever removed by it.
+    Jobs that write results without being given an output folder, and streams
+    without a state folder, place them here; nothing in it is ever deleted by
+    the library.
     """
 
     def __init__(self, spark: SparkSession, label: str = "run"):
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
-        self._made: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
-
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialise ``df`` as a Parquet table and return the table."""
-        path = self.path(name)
-        df.write.mode("errorifexists").parquet(path)
-        self._made.add(path)
-        return self.spark.read.parquet(path)
-
-    def append(self, df: DataFrame, name: str) -> str:
-        """Append rows to a Parquet table of this run and return its folder."""
-        path = self.path(name)
-        df.write.mode("append").parquet(path)
-        self._made.add(path)
-        return path
-
-    def write_partitioned(self, df: DataFrame, name: str, by: str) -> str:
-        """Write ``df`` split into ``<name>/<by>=<value>`` folders in one job."""
-        path = self.path(name)
-        df.write.mode("errorifexists").partitionBy(by).parquet(path)
-        self._made.add(path)
-        return path
-
-    def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
-
-    def remove(self, name: str, missing_ok: bool = False) -> None:
-        """Delete a table (or a part of one) that this run wrote itself."""
-        path = self.path(name)
-        if not any(path == m or path.startswith(m + "/") for m in self._made):
-            raise ValueError(f"{path} was not written by this run")
-        fs, jpath = _fs_path(self.spark, path)
-        if not fs.exists(jpath):
-            if missing_ok:
-                return
-            raise FileNotFoundError(path)
-        fs.delete(jpath, True)
-        self._made.discard(path)
