@@ -8,11 +8,21 @@ from ccpivot.scratch import Scratch
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` (``<tables_dir>/<name>.parquet``) as they arrive."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream table ``name`` (``<tables_dir>/<name>.parquet``) as its files arrive.
+
+    A table stored as a folder of part files is streamed from that folder, so
+    each new part file is a new batch of rows; a table stored as one file is
+    picked out of ``tables_dir`` by name.
+    """
+    from ccpivot.scratch import is_folder
+
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 class StreamState:

@@ -40,3 +40,20 @@ def test_edge_file_stream_matches_batch(spark, data_dir, out_dir):
     bad = {r.file: r.first_bad_line for r in quarantined_files(StreamState(spark, "x", state_dir)).collect()}
     report = ef_jobs.edge_file_report(spark, tables).where("NOT accepted").collect()
     assert bad == {r.file: r.first_bad_line for r in report}
+
+
+def test_trial_summary_stream_takes_new_files_once(spark, out_dir):
+    # Made-up log lines arriving as two part files of one table folder.
+    tables = os.path.join(out_dir, "tables")
+    table = os.path.join(tables, "trial_lines.parquet")
+    first = spark.createDataFrame([("g", "1:10"), ("g", "2:7"), ("h", "5:3")], "graph string, line string")
+    first.coalesce(1).write.parquet(table)
+    state = os.path.join(out_dir, "state")
+    got = {r.graph: (r.trials, r.best_seed, r.best) for r in trial_summary_stream(spark, tables, state_dir=state).collect()}
+    assert got == {"g": (2, 2, 7), "h": (1, 5, 3)}
+    second = spark.createDataFrame([("g", "3:4\r"), ("g", "2:7"), ("g", "junk")], "graph string, line string")
+    second.coalesce(1).write.mode("append").parquet(table)
+    got = {r.graph: (r.trials, r.best_seed, r.best, r.mean) for r in trial_summary_stream(spark, tables, state_dir=state).collect()}
+    assert got == {"g": (3, 3, 4, 7.0), "h": (1, 5, 3, 3.0)}
+    again = {r.graph: (r.trials, r.best_seed, r.best, r.mean) for r in trial_summary_stream(spark, tables, state_dir=state).collect()}
+    assert again == got
