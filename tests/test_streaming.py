@@ -57,3 +57,13 @@ def test_trial_summary_stream_takes_new_files_once(spark, out_dir):
     assert got == {"g": (3, 3, 4, 7.0), "h": (1, 5, 3, 3.0)}
     again = {r.graph: (r.trials, r.best_seed, r.best, r.mean) for r in trial_summary_stream(spark, tables, state_dir=state).collect()}
     assert again == got
+
+
+def test_vertex_degrees_stream_adds_new_files(spark, out_dir):
+    tables = os.path.join(out_dir, "tables")
+    table = os.path.join(tables, "edges.parquet")
+    spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long").coalesce(1).write.parquet(table)
+    state = os.path.join(out_dir, "state")
+    assert rows(vertex_degrees_stream(spark, tables, state_dir=state)) == [(1, 1), (2, 2), (3, 1)]
+    spark.createDataFrame([(2, 2), (4, 1)], "src long, dst long").coalesce(1).write.mode("append").parquet(table)
+    assert rows(vertex_degrees_stream(spark, tables, state_dir=state)) == [(1, 2), (2, 4), (3, 1), (4, 1)]
