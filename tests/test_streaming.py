@@ -67,3 +67,17 @@ def test_vertex_degrees_stream_adds_new_files(spark, out_dir):
     assert rows(vertex_degrees_stream(spark, tables, state_dir=state)) == [(1, 1), (2, 2), (3, 1)]
     spark.createDataFrame([(2, 2), (4, 1)], "src long, dst long").coalesce(1).write.mode("append").parquet(table)
     assert rows(vertex_degrees_stream(spark, tables, state_dir=state)) == [(1, 2), (2, 4), (3, 1), (4, 1)]
+
+
+def test_edge_file_stream_withdraws_a_file_when_a_bad_line_arrives(spark, out_dir):
+    tables = os.path.join(out_dir, "tables")
+    table = os.path.join(tables, "edge_lines.parquet")
+    schema = "file string, line_no long, line string"
+    spark.createDataFrame([("a", 1, "1,2"), ("a", 2, "2,3"), ("b", 1, "5,4")], schema).coalesce(1).write.parquet(table)
+    state = os.path.join(out_dir, "state")
+    assert rows(edge_files_stream_load(spark, tables, state_dir=state)) == [("a", 1, 1, 2), ("a", 2, 2, 3), ("b", 1, 4, 5)]
+    # A made-up malformed line for file a arrives later.
+    spark.createDataFrame([("a", 3, "3;4"), ("b", 2, "6,5\r")], schema).coalesce(1).write.mode("append").parquet(table)
+    assert rows(edge_files_stream_load(spark, tables, state_dir=state)) == [("b", 1, 4, 5), ("b", 2, 5, 6)]
+    bad = rows(quarantined_files(StreamState(spark, "x", state)))
+    assert bad == [("a", 3)]
