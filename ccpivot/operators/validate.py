@@ -58,8 +58,10 @@ def verify_clusterings(edges: DataFrame, clustering: DataFrame, strict: bool = F
 
     Lenient: runs with a vertex mismatch are still scored (with a warning
     status); strict: only 'ok' runs get a score.  Malformed and duplicate runs
-    never do.
+    never do.  A clustering without a ``run`` column is checked as run 1.
     """
+    if "run" not in clustering.columns:
+        clustering = clustering.withColumn("run", F.lit(1).cast("long"))
     from ccpivot.operators.pivot import materialize
     from ccpivot.operators.score import graph_degrees
 

@@ -111,3 +111,10 @@ def test_hub_and_large_cluster_paths_agree(spark, data_dir):
         assert sorted(tuple(r) for r in forced.run_scores().collect()) == want_runs
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_verify_single_clustering_without_run_column(spark):
+    edges = edges_df(spark, BRIDGE)
+    cl = spark.createDataFrame([(i, 1 if i <= 3 else 4) for i in range(1, 7)], "id long, cluster long")
+    row = verify_clusterings(edges, cl, strict=True).collect()[0]
+    assert (row.run, row.status, row.disagreements) == (1, "ok", 1)
