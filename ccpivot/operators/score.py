@@ -76,7 +76,12 @@ def _per_run_vertices(vertices: DataFrame, runs: list) -> DataFrame:
 
 
 def coverage_diff(edges: DataFrame, clustering: DataFrame) -> DataFrame:
-    """``(run, id, problem)``: 'missing' graph vertices and 'extra' listed ids, per run."""
+    """``(run, id, problem)``: 'missing' graph vertices and 'extra' listed ids, per run.
+
+    A clustering without a ``run`` column is checked as run 1.
+    """
+    if "run" not in clustering.columns:
+        clustering = clustering.withColumn("run", F.lit(1).cast("long"))
     V = graph_vertices(edges)
     listed = clustering.select("run", "id").distinct()
     runs = _run_list(clustering.select("run"))

@@ -15,7 +15,12 @@ from ccpivot.operators.score import RunScoring, run_health
 
 
 def duplicate_vertices(clustering: DataFrame) -> DataFrame:
-    """``(run, id, occurrences)`` for ids a run lists more than once, whatever their labels."""
+    """``(run, id, occurrences)`` for ids a run lists more than once, whatever their labels.
+
+    A clustering without a ``run`` column is checked as run 1.
+    """
+    if "run" not in clustering.columns:
+        clustering = clustering.withColumn("run", F.lit(1).cast("long"))
     return (
         clustering.groupBy("run", "id")
         .agg(F.count(F.lit(1)).alias("occurrences"))

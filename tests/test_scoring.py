@@ -118,3 +118,11 @@ def test_verify_single_clustering_without_run_column(spark):
     cl = spark.createDataFrame([(i, 1 if i <= 3 else 4) for i in range(1, 7)], "id long, cluster long")
     row = verify_clusterings(edges, cl, strict=True).collect()[0]
     assert (row.run, row.status, row.disagreements) == (1, "ok", 1)
+
+
+def test_duplicates_and_coverage_without_run_column(spark):
+    edges = edges_df(spark, BRIDGE)
+    cl = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (7, 3)], "id long, cluster long")
+    assert [tuple(r) for r in duplicate_vertices(cl).collect()] == [(1, 1, 2)]
+    diff = sorted(tuple(r) for r in coverage_diff(edges, cl).collect())
+    assert diff == [(1, 3, "missing"), (1, 4, "missing"), (1, 5, "missing"), (1, 6, "missing"), (1, 7, "extra")]
