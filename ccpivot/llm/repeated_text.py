@@ -33,6 +33,8 @@ from ccpivot.llm.textarrays import byte_totals, mix, row_chunks, span_hashes, te
 LENGTH = 50
 ANCHOR = 16
 SHARD_BYTES = 16 << 20
+# Buckets for each shard: sorting suffixes takes much more memory than the text itself.
+BUCKETS = 4
 _NULL_ID = np.iinfo(np.int64).min
 _NOTES = "shard int, bucket int, settled boolean, data binary"
 _NOTE_TYPES = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("settled", pa.bool_()), ("data", pa.binary())])
@@ -305,8 +307,8 @@ def remove_repeated_text(docs: DataFrame, with_text: bool = True) -> DataFrame:
     shards = shards.withColumn("shard", F.pmod(F.xxhash64("id", "tie"), F.lit(parts)).cast("int"))
 
     # What a shard has settled only passes through, so it is spread by shard instead of bucket.
-    lane = F.when(F.col("settled"), F.pmod("shard", F.lit(parts))).otherwise(F.col("bucket")).alias("lane")
-    anchors = shards.groupBy("shard").applyInArrow(_send_anchors(parts), _NOTES)
+    lane = F.when(F.col("settled"), F.col("shard")).otherwise(F.col("bucket")).alias("lane")
+    anchors = shards.groupBy("shard").applyInArrow(_send_anchors(BUCKETS * parts), _NOTES)
     runs = anchors.select("*", lane).groupBy("lane").applyInArrow(_match_anchors, _NOTES)
     texts = shards.groupBy("shard").cogroup(runs.groupBy("shard")).applyInArrow(_send_text, _NOTES)
     masks = texts.select("*", lane).groupBy("lane").applyInArrow(_match_text, _NOTES)
