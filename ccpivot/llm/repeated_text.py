@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ccpivot.llm.textarrays import byte_totals, mix, row_chunks, span_hashes, text_buffer
+from ccpivot.llm.textarrays import CHUNK_BYTES, byte_totals, mix, row_chunks, span_hashes, text_buffer
 
 LENGTH = 50
 ANCHOR = 16
@@ -56,7 +56,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """
     none = np.zeros(0, np.int64)
     found = [(none, none, none.astype(np.uint64))]
-    for a, b in row_chunks(offsets):
+    for a, b in row_chunks(offsets, CHUNK_BYTES // 2):
         text, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         if len(text) < LENGTH:
             continue
@@ -272,7 +272,7 @@ def _cut(with_text: bool, schema: pa.Schema):
             begin = start[(mask >> np.uint64(k)) & np.uint64(1) == 1].astype(np.int64) + k
             np.add.at(change, begin, 1)
             np.add.at(change, begin + LENGTH, -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32, out=change[:-1]) > 0
         rows = []
         for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
             cut = gone[a:b]
