@@ -26,10 +26,6 @@ from pyspark.sql import functions as F
 from ccpivot.operators.graph import graph_vertices, vertex_degrees
 from ccpivot.operators.skew import skew_join
 
-# Runs are replicated over the graph's vertices; a table with more runs than
-# this is not a set of alternative clusterings of one graph.
-MAX_RUNS = 4096
-
 
 def cluster_sizes(clustering: DataFrame, keys: Sequence[str] = ("run",)) -> DataFrame:
     """``(keys..., cluster, size)``: rows per non-null label; a vertex listed twice counts twice."""
@@ -64,15 +60,12 @@ def covered_runs(clustering: DataFrame) -> DataFrame:
 
 
 def _run_list(runs: DataFrame) -> list:
-    vals = [r[0] for r in runs.distinct().limit(MAX_RUNS + 1).collect()]
-    if len(vals) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} clustering runs in one table")
-    return sorted(vals)
+    return sorted(r[0] for r in runs.distinct().collect())
 
 
 def _per_run_vertices(vertices: DataFrame, runs: list) -> DataFrame:
-    """Every graph vertex once per run, by replicating over the bounded run list."""
-    return vertices.select(F.explode(F.array(*[F.lit(r) for r in runs])).alias("run"), "id")
+    """Every graph vertex once per run, by replicating over the run list."""
+    return vertices.select(F.explode(F.lit(runs).cast("array<long>")).alias("run"), "id")
 
 
 def coverage_diff(edges: DataFrame, clustering: DataFrame) -> DataFrame:

@@ -7,12 +7,16 @@ failure wins.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ccpivot.operators.graph import canonical_edges, edge_ends, graph_vertices
 from ccpivot.operators.score import RunScoring, run_health
 
+log = logging.getLogger(__name__)
+
 
 def duplicate_vertices(clustering: DataFrame) -> DataFrame:
     """``(run, id, occurrences)`` for ids a run lists more than once, whatever their labels.
@@ -74,7 +78,12 @@ def verify_clusterings(edges: DataFrame, clustering: DataFrame, strict: bool = F
     checks = materialize(clustering_checks(edges, clustering, degrees))
     scored_status = ["ok"] if strict else ["ok", "vertex_mismatch"]
     # One row per run: the runs to score are a short list.
-    runs = [r.run for r in checks.where(F.col("status").isin(scored_status)).select("run").collect()]
+    scored = checks.where(F.col("status").isin(scored_status)).select("run", "status", "missing", "extra").collect()
+    runs = [r.run for r in scored]
+    for r in scored:
+        if r.status == "vertex_mismatch":
+            log.warning("clustering run %s lacks %d graph vertices and lists %d others; it is scored all the same",
+                        r.run, r.missing, r.extra)
     if not runs:
         return checks.withColumn("disagreements", F.lit(None).cast("long"))
     scores = RunScoring(edges, clustering, runs=runs, degrees=degrees).run_scores().select("run", "disagreements")

@@ -39,7 +39,8 @@ def cluster_graph(spark: SparkSession, tables_dir: str, output_dir: str | None =
     if path_exists(spark, out):
         raise FileExistsError(f"output folder {out} already exists")
     result = _run(spark, tables_dir, seed)
-    log.info("cluster_graph: seed %d, %d rounds, written to %s", seed, result.rounds, out)
+    # A warning, so that a session with default logging shows the seed.
+    log.warning("clustered with seed %d in %d rounds, written to %s", seed, result.rounds, out)
     write_clustering(result.clustering(), out)
     return spark.read.schema("id long, cluster long").csv(out)
 
@@ -163,13 +164,49 @@ def best_seed_clustering(spark: SparkSession, tables_dir: str, output_dir: str |
         raise FileExistsError(f"output folder {out} already exists")
     res = search.seed_batch(edges_table(spark, tables_dir), list(seeds))
     scores = pv.pivot_scores(res).select("seed", "disagreements")
-    best = search.best_trial(scores).select("seed").collect()[0].seed
+    trials = search.best_trial(scores).select("seed").collect()
+    best = trials[0].seed if trials else min(seeds)  # a graph without vertices scores no seed
     log.info("best seed %d", best)
     clustering = search.restrict(res, [(best,)]).clustering().select("id", "cluster")
     write_clustering(clustering, out)
     return spark.read.schema("id long, cluster long").csv(out).withColumn("seed", F.lit(best).cast("long"))
 
 
+def hub_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, degree, round)`` of vertices with a thousandth of all edge-row ends or more.
+
+    Tells which vertices skew a graph, and how early the seed-42 clustering takes them out.
+    """
+    result = _run(spark, tables_dir)
+    ends = result.ranks.agg(F.sum("degree").alias("ends")).scalar()
+    hubs = result.ranks.where(F.col("degree") * 1000 >= ends).select("id", "degree", F.col("rank").alias("r"))
+    # At most 1,000 vertices can hold so large a share.
+    return result.assigned.join(F.broadcast(hubs), "r").select("id", "degree", "round")
+
+
+def cluster_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertex pairs that share a cluster under seed 42, under seed 43, and under both.
+
+    Counted from the sizes of clusters and of their overlaps, never by listing pairs.
+    """
+    labels = search.seed_batch(edges_table(spark, tables_dir), [42, 43]).clustering()
+    both = labels.groupBy("id").agg(
+        F.max(F.when(F.col("seed") == 42, F.col("cluster"))).alias("c42"),
+        F.max(F.when(F.col("seed") == 43, F.col("cluster"))).alias("c43"),
+    )
+    overlaps = both.groupBy("c42", "c43").agg(F.count(F.lit(1)).alias("n"))
+    sizes = (
+        overlaps.select(F.lit("both").alias("kind"), "n")
+        .unionByName(overlaps.groupBy("c42").agg(F.sum("n").alias("n")).select(F.lit("42").alias("kind"), "n"))
+        .unionByName(overlaps.groupBy("c43").agg(F.sum("n").alias("n")).select(F.lit("43").alias("kind"), "n"))
+    )
+    pairs = F.expr("n * (n - 1) div 2")
+    return sizes.agg(*[
+        F.coalesce(F.sum(F.when(F.col("kind") == kind, pairs)), F.lit(0)).cast("long").alias(f"pairs_{kind}")
+        for kind in ("42", "43", "both")
+    ])
+
+
 def open_ended_seed_search(spark: SparkSession, tables_dir: str, log_path: str | None = None,
                            trials: int | None = 4, first_seed: int | None = None,
                            batch_size: int = 4) -> DataFrame:

@@ -8,9 +8,12 @@ fresh folder beside them.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,3 +65,17 @@ class Scratch:
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
+
+
+def report_rows(rows: DataFrame, label: str) -> str:
+    """Write all ``rows`` of a report to a new Parquet table, and log its path and row count as a warning.
+
+    Nothing is logged when the report is empty.  Returns the path.
+    """
+    spark = rows.sparkSession
+    path = Scratch(spark, "report").path(label)
+    rows.write.parquet(path)
+    n = spark.read.parquet(path).count()
+    if n:
+        log.warning("%s: %d rows, listed in %s", label, n, path)
+    return path
