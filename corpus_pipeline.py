@@ -38,9 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     # Different texts may share an id.
     one = Window.partitionBy("doc_id").orderBy("tie")
     chosen = groups.distinct().withColumn("_n", F.row_number().over(one)).where("_n = 1 OR doc_id IS NULL").drop("_n")
-    keyed = docs.withColumn("_tie", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed["_tie"] == chosen["tie"])
-    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_tie"]).drop("_tie")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    same = keyed["id"].eqNullSafe(chosen["doc_id"]) & (keyed["text_hash"] == chosen["tie"])
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -60,9 +60,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Encode every document, and drop any whose ids don't decode to its text."""
-    tokens = encode_texts(docs, tokenizer_file("byte_bpe_50k.json"), keep=["*"])
-    same = F.col("decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")), 256)
-    return tokens.where(same).drop("decoded", "ids_sha256", "decoded_sha256")
+    tokens = encode_texts(docs, tokenizer_file("byte_bpe_50k.json"), keep=[F.struct("*").alias("row")])
+    same = F.col("decoded_sha256") == F.sha2(F.coalesce("row.text", F.lit("")), 256)
+    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_tokens", "ids")]
+    return tokens.where(same).select(*others, "n_tokens", "ids")
 
 
 STAGES = [
