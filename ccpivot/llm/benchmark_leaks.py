@@ -7,7 +7,8 @@ within ``RADIUS`` agree in some block up to ``RADIUS // BLOCKS`` bits.  The
 items found are compared exactly, by weighted Jaccard similarity, where a
 shingle weighs as often as it occurs.
 
-A window can only reach the similarity if most of its shingles are some item's.
+A window can only reach the similarity if most of its shingles are those of
+items of its size.
 Counting those first, with a table of hashed shingles, spares the fingerprints
 of nearly all windows and loses none that could match.
 """
@@ -27,7 +28,7 @@ from ccpivot.llm.textarrays import SHINGLE_WORDS, hash_shingles, hash_words, row
 SIMILARITY = 0.75
 BLOCKS, RADIUS = 5, 19
 _EDGES = [round(64 * i / BLOCKS) for i in range(BLOCKS + 1)]
-TABLE_BITS = 24
+TABLE_BITS = 22
 # Items that go to every task at once; a larger benchmark is searched in parts of about this size.
 PART_ITEMS = 20_000
 _BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
@@ -60,10 +61,12 @@ class LeakIndex:
                 self.shingles.append(hash_shingles(words)[0])
         self.sizes = sorted({len(s) for s in self.shingles})
         self.fingerprints = np.array([simhash(s) for s in self.shingles], np.uint64)
-        self.table = np.zeros(1 << TABLE_BITS, bool)
+        # By hashed shingle, the size of the items that have it, counted from 1; -1 for items of several sizes.
+        self.table = np.zeros(1 << TABLE_BITS, np.int16)
         keys = []
         for i, s in enumerate(self.shingles):
-            self.table[(s >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = True
+            slots, size = (s >> np.uint64(64 - TABLE_BITS)).astype(np.int64), self.sizes.index(len(s)) + 1
+            self.table[slots] = np.where((self.table[slots] == 0) | (self.table[slots] == size), size, -1)
             keys += [(self._key(len(s), k, self._block(int(self.fingerprints[i]), k)), i) for k in range(BLOCKS)]
         keys.sort()
         self.keys = np.array([k for k, _ in keys], np.int64)
@@ -93,11 +96,12 @@ class LeakIndex:
 
     def leaks(self, shingles: np.ndarray) -> dict[int, tuple[float, int]]:
         """For each item that some window matches, the best similarity and the first such window's start."""
-        known = np.concatenate(([0], np.cumsum(self.table[(shingles >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])))
+        owner = self.table[(shingles >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
         best: dict[int, tuple[float, int]] = {}
-        for size in self.sizes:
+        for number, size in enumerate(self.sizes, 1):
             if size > len(shingles):
                 break
+            known = np.concatenate(([0], np.cumsum((owner == number) | (owner < 0))))
             # Two bags of one size with similarity s share 2s / (1 + s) of it.
             enough = 2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-9
             for start in np.flatnonzero(known[size:] - known[:-size] >= enough).tolist():
@@ -140,7 +144,7 @@ def _find_in_part(docs: DataFrame, items: DataFrame) -> DataFrame:
             for a, b in row_chunks(offsets):
                 words = hash_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 shingles, rows = hash_shingles(words)
-                known = index.table[(shingles >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
+                known = index.table[(shingles >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] != 0
                 total = np.concatenate(([0], np.cumsum(known)))
                 for r in np.flatnonzero(total[rows[1:]] - total[rows[:-1]] >= least).tolist():
                     for i, (similarity, start) in index.leaks(shingles[rows[r] : rows[r + 1]]).items():
