@@ -28,7 +28,7 @@ WORD_PATTERN = r" ?[{L}]++| ?[{N}]++|'(?:[stmd]|re|ve|ll)| ?[^{S}{L}{N}]++|[{S}]
 # Most Western text has no character from here on, which a smaller and faster pattern can split.
 LATIN_END = 0x250
 # Words kept by each Python worker, about 200 bytes each.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 ROWS_PER_SLICE = 256
 
 
@@ -62,6 +62,7 @@ class BytePairEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         letters = byte_letters()
@@ -88,10 +89,14 @@ class BytePairEncoder(dict):
         self.numbers = list(range(-1, 1000))
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= CACHED_WORDS // 2:  # words in use move on from the older half, the others go with it
+            self.older = dict(self)
             self.clear()
-        ids = self.merge(word.encode())
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(word)
+        if packed is None:
+            ids = self.merge(word.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = packed
         return packed
 
     def merge(self, word: bytes) -> list[int]:

@@ -21,6 +21,8 @@ ORDER = 4
 MAX_DOCS_PER_LANGUAGE = 1000
 UNDETERMINED = "und"
 CHUNK_BYTES = 1 << 21
+# Bytes coded at once; each needs about 100 bytes of working memory.
+SLICE_BYTES = 1 << 17
 # Stands before every text, so that first bytes have a full context too.
 _START = b"\n" * ORDER
 _EMPTY = np.uint64(2**64 - 1)
@@ -31,7 +33,7 @@ class _Table:
     """Rows of floats by integer key: open addressing, looked up for whole arrays."""
 
     def __init__(self, keys: np.ndarray, rows: np.ndarray):
-        bits = max(4, int(len(keys) * 3).bit_length())
+        bits = max(4, int(len(keys) * 2).bit_length())
         self.shift, self.mask = np.uint64(64 - bits), np.int64((1 << bits) - 1)
         self.keys = np.full(1 << bits, _EMPTY)
         self.rows = np.zeros((1 << bits, rows.shape[1]), np.float32)
@@ -73,12 +75,12 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 
 def _joined(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Byte grams of all texts and each text's offsets into them."""
+    """The bytes of all texts, ``_START`` before each, and where each text's grams begin and end."""
     texts = [t or b"" for t in texts]
     data = np.frombuffer(_START + _START.join(texts), np.uint8)
     size = np.array([len(t) for t in texts])
     begin = np.concatenate(([0], np.cumsum(size + ORDER)))[:-1]
-    return _grams(data), np.stack((begin, begin + size))
+    return data, np.stack((begin, begin + size))
 
 
 def _batches(column: pa.Array) -> Iterator[list[bytes | None]]:
@@ -150,15 +152,16 @@ class LanguageModel:
         """Bits of each whole text under each language."""
         parts = [np.zeros((0, len(self.languages)))]
         for texts in _batches(column):
-            grams, (begin, end) = _joined(texts)
+            data, spans = _joined(texts)
             total = np.zeros((len(texts), len(self.languages)))
-            full = np.flatnonzero(end > begin)
-            if len(full):
-                edges = np.stack((begin[full], end[full]), 1).ravel()
-                cost = self._cost(grams)
-                for i in range(len(self.languages)):
-                    padded = np.append(cost[:, i], np.float32(0))
-                    total[full, i] = np.add.reduceat(padded, edges, dtype=np.float64)[::2]
+            for at in range(0, len(data) - ORDER, SLICE_BYTES):
+                cost = self._cost(_grams(data[at : at + SLICE_BYTES + ORDER]))
+                begin, end = np.clip(spans - at, 0, len(cost))
+                here = np.flatnonzero(end > begin)
+                if len(here):
+                    edges = np.stack((begin[here], end[here]), 1).ravel()
+                    padded = np.concatenate((cost, np.zeros((1, cost.shape[1]), np.float32)))
+                    total[here] += np.add.reduceat(padded, edges, axis=0, dtype=np.float64)[::2]
             parts.append(total)
         return np.concatenate(parts)
 
@@ -179,7 +182,8 @@ def train_language_model(docs: DataFrame, most: int = MAX_DOCS_PER_LANGUAGE) ->
             langs = np.array(batch["lang"].to_pylist(), object)
             for lang in sorted(set(langs)):
                 for part in _batches(batch["text"].filter(pa.array(langs == lang))):
-                    grams, (begin, end) = _joined(part)
+                    data, (begin, end) = _joined(part)
+                    grams = _grams(data)
                     inside = np.zeros(len(grams) + 1, np.int32)
                     np.add.at(inside, begin, 1)
                     np.add.at(inside, end, -1)

@@ -13,11 +13,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ccpivot.llm import simple8b
+from ccpivot.llm import bpe, language, simple8b
 from ccpivot.llm.benchmark_leaks import find_leaks
 from ccpivot.llm.bpe import BytePairEncoder, encode_texts
 from ccpivot.llm.components import connected_components
-from ccpivot.llm.language import identify_language, train_language_model
+from ccpivot.llm.language import LanguageModel, identify_language, train_language_model
 from ccpivot.llm.near_duplicates import near_duplicates
 from ccpivot.llm.neighbours import nearest_neighbours
 from ccpivot.llm.page_text import extract_text, page_text
@@ -131,6 +131,16 @@ def test_bpe_equals_the_tokenizers_library(docs, no_docs):
     assert encode_texts(no_docs, path).count() == 0
 
 
+def test_bpe_with_a_full_word_cache(monkeypatch):
+    path = _tokenizer("byte_bpe_50k.json")
+    text = " ".join(words(i % 3, 30) for i in range(9))
+    whole = BytePairEncoder(path).encode(text)
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 8)
+    small = BytePairEncoder(path)
+    assert small.encode(text) == whole
+    assert len(small) <= 4 and len(small.older) <= 4
+
+
 @pytest.mark.parametrize("values", [[], [5], [0] * 61, [1] * 1000, list(range(50_000)), [2**64 - 1, 0, 2**60, 2**60 - 1] * 50])
 def test_simple8b_round_trip(values):
     values = np.array(values, np.uint64)
@@ -214,3 +224,14 @@ def test_language_on_held_out_texts(spark, docs, no_docs, data_dir):
     assert {odd[None], odd[""], odd["?!"]} == {"und"} and odd["one two"] != "und"
     untrained = train_language_model(no_docs)
     assert {r.lang_pred for r in identify_language(docs, untrained).collect()} == {"und"}
+
+
+def test_code_lengths_do_not_depend_on_slices(monkeypatch):
+    grams = [np.unique(language._grams(np.frombuffer(words(i, 200).encode(), np.uint8)), return_counts=True) for i in (1, 2)]
+    model = LanguageModel(["a", "b"], grams)
+    texts = pa.array([words(1, 50), None, "", "x", words(3, 70), "é", ""])
+    whole = model.code_lengths(texts)
+    alone = np.concatenate([model.code_lengths(texts[i : i + 1]) for i in range(len(texts))])
+    monkeypatch.setattr(language, "SLICE_BYTES", 7)
+    assert np.allclose(whole, alone) and np.allclose(whole, model.code_lengths(texts))
+    assert (whole[[1, 2, 6]] == 0).all() and (whole[[0, 3, 4, 5]] > 0).all()
