@@ -16,16 +16,20 @@ with one ranged read.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ccpivot.llm.bpe import byte_letters
 from ccpivot.llm.files import open_for_ranges, open_new_file
 from ccpivot.llm.simple8b import decode, encode
 
@@ -33,53 +37,69 @@ END_ID = 2
 # A segment is closed once it holds this many ids.
 SEGMENT_IDS = 1 << 20
 CACHED_WORDS = 600_000
-ROWS_PER_SLICE = 256
+# Most Western words have no character from here on.  Lower case keeps those before it there, save the dotted capital I.
+LATIN_END = 0x180
+NOT_LATIN = re.compile(f"[^\0-{chr(LATIN_END - 1)}]|\u0130")
 _NULL_ID = np.iinfo(np.int64).min
 
 INDEX_SCHEMA = "file string, part int, segment int, offset long, bytes long, docs long, ids long"
 
 
-class WordTokenizer:
-    """A ``tokenizers`` vocabulary that drops white space, with the ids of each word it has met.
+def latin_pieces() -> re.Pattern:
+    """What the vocabulary's splitter keeps of a lower-case Latin word: endings, letters, single digits, other signs."""
+    kinds = {}
+    for name in "LN":
+        runs = regex.findall(rf"\p{{{name}}}+", "".join(map(chr, range(LATIN_END))))
+        kinds[name] = "".join(f"{re.escape(r[0])}-{re.escape(r[-1])}" for r in runs)
+    letters, digits = kinds["L"], kinds["N"]
+    return re.compile(rf"'(?:[stmd]|re|ve|ll)|[{letters}]+|[{digits}]|[^\t-\r \x85\xa0{letters}{digits}]+")
+
+
+class WordTokenizer(dict):
+    """A ``tokenizers`` vocabulary that drops white space; as a mapping, the ids of each word it has met.
 
     Such a vocabulary treats the words between spaces one by one, so a text's
-    ids are its words' ids in a row.  New words go to the library together,
-    with a special token between them.
+    ids are its words' ids in a row.  The library's normalizer and splitter
+    take far longer than its merges, so a Latin word is put in lower case and
+    split here, and only its pieces go to the library's model.  Other words go
+    through the whole library.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id = min(special)
-        self.mark = special[self.mark_id].content
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        ids = np.array(self.tokenizer.encode(self.mark.join(words), add_special_tokens=False).ids, "<u4")
-        cut = np.flatnonzero(ids == self.mark_id)
-        begin, end = np.append(0, cut + 1).tolist(), np.append(cut, len(ids)).tolist()
-        self.known.update(zip(words, [ids[a:b].tobytes() for a, b in zip(begin, end)]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") if self.mark not in t else [] for t in texts]
-        needed = set().union(*split)
-        if new := list(needed - self.known.keys()):
-            self._learn(new)
-            if again := list(needed - self.known.keys()):  # the table was full and started anew
-                self._learn(again)
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for i, text in enumerate(texts):
-            if self.mark in text:
-                out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return out
+        self.model = self.tokenizer.model
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()))
+        self.letters = {b: letter for letter, b in byte_letters().items()}
+        self.split_latin = latin_pieces().findall
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        if NOT_LATIN.search(word):
+            packed = self._whole(word)
+        else:
+            ids = []
+            for piece in self.split_latin(word.lower()):
+                letters = piece if piece.isalpha() and piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+                ids += [t.id for t in self.model.tokenize(letters)]
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = packed
+        return packed
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers."""
+        if self.special.search(text):
+            return self._whole(text)
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -131,15 +151,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             rows.append((uri, part, len(rows), place, len(data), len(doc_ids), ids))
             doc_ids, encoded, held, place = [], [], 0, place + len(data)
 
-        for whole in batches:
-            for at in range(0, len(whole), ROWS_PER_SLICE):
-                batch = whole.slice(at, ROWS_PER_SLICE)
-                for key, ids in zip(batch["doc_id"].to_pylist(), words.encode([t or "" for t in batch["text"].to_pylist()])):
-                    doc_ids.append(key)
-                    encoded.append(ids + end)
-                    held += len(ids) // 4 + 1
-                    if held >= SEGMENT_IDS:
-                        close_segment()
+        for batch in batches:
+            for key, text in zip(batch["doc_id"], batch["text"]):
+                ids = words.encode(text.as_py() or "")
+                doc_ids.append(key.as_py())
+                encoded.append(ids + end)
+                held += len(ids) // 4 + 1
+                if held >= SEGMENT_IDS:
+                    close_segment()
         if doc_ids:
             close_segment()
         if out is not None:
