@@ -107,9 +107,11 @@ class RunScoring:
     ``labeled``: ``(run, src, dst, c_src, c_dst)`` for every edge row and run.
 
     The vertex degrees and the universe are checkpointed once, with their row
-    counts observed on the way; the edge rows then join the universe through a
-    broadcast when it is under the broadcast limit, and otherwise through a
-    shuffle with hub vertices (at most ``max_heavy`` of them) joined map-side.
+    counts observed on the way.  The edge rows join one row per vertex that
+    holds its clusters of all runs, so their number does not grow with the runs
+    until each task compares the clusters.  These joins broadcast the vertices
+    when the universe is under the broadcast limit, and otherwise shuffle, with
+    hub vertices (at most ``max_heavy`` clusters of theirs) joined map-side.
     """
 
     def __init__(self, edges: DataFrame, clustering: DataFrame, runs=None, hubs: DataFrame | None = None,
@@ -131,7 +133,8 @@ class RunScoring:
         degrees, dstats = degrees or graph_degrees(edges)
         self.edge_rows = int(dstats["ends"]) // 2
         if hubs is None:
-            threshold = max(min_heavy_rows, -(-int(dstats["ends"]) // max_heavy))
+            most = max(1, max_heavy // max(1, len(self.runs)))
+            threshold = max(min_heavy_rows, -(-int(dstats["ends"]) // most))
             hubs = materialize(degrees.where(F.col("degree") >= threshold).select("id")) if dstats["top"] >= threshold else None
         self.hubs = hubs
         graph = degrees.select(F.explode(F.array(*run_lits)).alias("run"), "id") if self.runs else listed.select("run", "id").limit(0)
@@ -159,16 +162,22 @@ class RunScoring:
             materialize(self.sizes.where(F.col("size") >= big).select("run", "cluster"))
             if sstats["top"] >= big else None
         )
-        src_side = self.universe.select(F.col("id").alias("src"), "run", F.col("cluster").alias("c_src"))
-        dst_side = self.universe.select("run", F.col("id").alias("dst"), F.col("cluster").alias("c_dst"))
-        e = edges.select("src", "dst")
-        if small:
-            lab = e.join(F.broadcast(src_side), ["src"]).join(F.broadcast(dst_side), ["run", "dst"])
-        else:
-            src_hubs = None if hubs is None else hubs.select(F.col("id").alias("src"))
-            dst_hubs = None if hubs is None else hubs.select(F.explode(F.array(*run_lits)).alias("run"), F.col("id").alias("dst"))
-            lab = skew_join(skew_join(e, src_side, ["src"], "inner", src_hubs), dst_side, ["run", "dst"], "inner", dst_hubs)
-        self.labeled = lab.select("run", "src", "dst", "c_src", "c_dst")
+        # A covered run has each graph vertex once, so position i of every array belongs to run i.
+        labels = F.array_sort(F.collect_list(F.struct("run", "cluster"))).alias("labels")
+        per_vertex = materialize(
+            self.universe.where("degree > 0").groupBy("id").agg(labels).select("id", F.col("labels.cluster").alias("clusters"))
+        )
+        lab = edges.select("src", "dst")
+        for end in ("src", "dst"):
+            side = per_vertex.select(F.col("id").alias(end), F.col("clusters").alias(f"c_{end}"))
+            if small:
+                lab = lab.join(F.broadcast(side), [end])
+            else:
+                lab = skew_join(lab, side, [end], "inner", None if hubs is None else hubs.select(F.col("id").alias(end)))
+        by_run = lab.withColumn("run", F.lit(self.runs).cast("array<long>"))
+        self.labeled = by_run.select("src", "dst", F.inline(F.arrays_zip("run", "c_src", "c_dst"))).select(
+            "run", "src", "dst", "c_src", "c_dst"
+        )
 
     def intra_degrees(self) -> DataFrame:
         """``(run, id, intra_degree)``: edge-row ends whose other end shares the cluster."""

@@ -82,6 +82,27 @@ def test_score_equals_brute_force(spark):
     assert s.run_scores().collect()[0].disagreements == brute_force_disagreements(pairs, labels)
 
 
+def test_runs_of_one_table_are_scored_apart(spark):
+    """Runs with different labels, a missing vertex and an extra one keep their own clusters."""
+    names = ["two_triangles", "singletons", "missing_vertex_odd_sum", "one_cluster", "extra_vertex"]
+    runs = [clustering_df(spark, SCORING[name][1], run) for run, name in zip([9, 2, 40, 3, 11], names)]
+    table = runs[0]
+    for run in runs[1:]:
+        table = table.unionByName(run)
+    s = RunScoring(edges_df(spark, BRIDGE), table)
+    assert {r.run: r.disagreements for r in s.run_scores().collect()} == {9: 1, 2: 7, 40: 2, 3: 8, 11: 4}
+    cut = sorted((r.run, r.src, r.dst) for r in s.labeled.where("c_src <> c_dst AND run IN (9, 3)").collect())
+    assert cut == [(9, 3, 4)]
+
+
+def test_edge_rows_are_joined_once_for_all_runs(spark):
+    """The comparison of runs comes after both joins, so they read each edge row once."""
+    table = clustering_df(spark, [1, 1, 1, 4, 4, 4]).unionByName(clustering_df(spark, [1, 2, 3, 4, 5, 6], 2))
+    plan = RunScoring(edges_df(spark, BRIDGE), table).labeled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate inline") == 1 and plan.count("Join Inner") == 2
+    assert plan.index("Generate inline") < plan.index("Join Inner")
+
+
 def test_single_clustering_without_run_column(spark):
     from ccpivot.operators.score import disagreements, intra_degrees, vertex_disagreements
 
