@@ -22,7 +22,7 @@ from ccpivot.llm.near_duplicates import near_duplicates
 from ccpivot.llm.neighbours import nearest_neighbours
 from ccpivot.llm.page_text import extract_text, page_text
 from ccpivot.llm.repeated_text import remove_repeated_text
-from ccpivot.llm.token_files import read_token_files, write_token_files
+from ccpivot.llm.token_files import WordTokenizer, read_token_files, write_token_files
 from ccpivot.llm.toxicity import score_toxicity, train_toxicity
 from ccpivot.llm.web_archive import read_archives, write_archives
 
@@ -148,6 +148,19 @@ def test_simple8b_round_trip(values):
     assert (simple8b.decode(words_, offsets, len(values)) == values).all()
 
 
+def test_words_have_the_ids_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    path = _tokenizer("word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), WordTokenizer(path)
+    rng = random.Random(4)
+    pieces = ["a", "Hello", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "'LL", "'", "é", "É", "e\u0301", "İ", "Ɓ", "Σ", "ß",
+              "<|endoftext|>", "日本", "²", "12", "-", "🙂", *map(chr, range(0x180))]
+    for _ in range(3000):
+        text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 9)))
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_hold_the_corpus_in_order(docs, no_docs, out_dir):
     from tokenizers import Tokenizer
 
