@@ -9,6 +9,10 @@ so far, falls below ``MISS``.  What survives is checked on the full sets.
 Equal sets count as one node throughout, and a group is searched from member to
 member, always against those not reached yet.  So a crowd of copies costs about
 one comparison each, and pairs within a group are never listed.
+
+Large groups are searched in blocks that have some members in common, the
+pivots.  That connects nearly all of a crowd; the few left over then meet every
+block, so no pair goes unseen.
 """
 
 from __future__ import annotations
@@ -30,9 +34,11 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 32
 # Chance, at each batch, that a pair given up would have been similar enough.
 MISS = 1e-4
-# Members of a bucket or a cluster that are compared in one group; larger ones are split into pairs of blocks.
+# Members of a bucket or a cluster that are compared in one group; larger ones are split into blocks.
 BLOCK = 4096
-# Groups of this many rows together make one call.
+# About so many members of a large group are in all of its blocks.
+PIVOTS = 16
+# Small groups of this many rows together make one call; each block of a large group has its own.
 LANE_ROWS = 20_000
 
 _rng = np.random.default_rng(75)
@@ -116,47 +122,84 @@ def _reach(signatures: np.ndarray, confirm: Callable[[int, int], bool] | None) -
             waiting = np.delete(waiting, near)
 
 
-def _in_groups(df: DataFrame, group: str, size: str, rows: int, links: Callable) -> DataFrame:
-    """``links`` of each ``group`` of ``df`` ``(group, size, node, ...)``, as ``(a, b)``.
+def _bridge(signatures: np.ndarray, labels: np.ndarray, rest: np.ndarray,
+            confirm: Callable[[int, int], bool] | None) -> Iterator[tuple[int, int]]:
+    """Links that connect those of ``rest`` with what is similar to them under another label."""
+    labels = labels.copy()
+    for i in np.flatnonzero(rest).tolist():
+        others = np.flatnonzero(labels != labels[i])
+        for j in others[likely_similar(signatures[i], signatures[others])].tolist():
+            if labels[j] != labels[i] and (confirm is None or confirm(i, j)):
+                yield i, j
+                labels[labels == labels[j]] = labels[i]
+
 
-    A group of more than ``BLOCK`` rows is cut into blocks, and every two of
-    them meet.  Many small groups share a call.
+def _in_groups(members: DataFrame, attach: Callable[[DataFrame], DataFrame], read: Callable) -> DataFrame:
+    """Links ``(a, b)`` that connect what is connected in each group of ``members`` ``(group, size, node)``.
+
+    ``attach`` adds to such rows what ``read`` needs to compare their nodes.
     """
-    blocks = F.ceil(F.col(size) / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    spread = df.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    spread = spread.withColumn("part", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
+    rows, largest = members.agg(F.count("*"), F.max("size")).first()
     lanes = max(1, -(-rows // LANE_ROWS))
-    spread = spread.withColumn("lane", F.pmod("part", F.lit(lanes)))
 
+    def compare(spread: DataFrame) -> DataFrame:
+        part = F.xxhash64("group", "block")
+        lane = F.when(F.col("size") > BLOCK, part).otherwise(F.pmod(part, F.lit(lanes)))
+        spread = attach(spread.withColumn("part", part).withColumn("lane", lane).drop("group", "size", "block"))
+        return spread.groupBy("lane").applyInArrow(_find_links(read), "a long, b long")
+
+    blocks, place = F.ceil(F.col("size") / BLOCK), F.xxhash64("node")
+    is_pivot = (blocks > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("size") / PIVOTS)) == 0)
+    every = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    found = compare(members.withColumn("block", F.explode(F.when(is_pivot, every).otherwise(F.array(F.pmod(place, blocks))))))
+    if (largest or 0) <= BLOCK:
+        return found
+
+    found = found.checkpoint()
+    labels = connected_components(found).withColumnRenamed("component", "label")
+    large = members.where(F.col("size") > BLOCK).join(labels, "node", "left")
+    large = large.withColumn("label", F.coalesce("label", "node")).checkpoint()
+    # Two nodes under different labels are not both under the group's most common one.
+    counts = large.groupBy("group", "label").agg(F.count("*").alias("n"))
+    main = counts.groupBy("group").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("total"))
+    main = main.select("group", F.col("main.label").alias("main"), (F.col("total") - F.col("main.n")).alias("n_rest"))
+    split = large.join(main.where("n_rest > 0"), "group").withColumn("rest", F.col("label") != F.col("main"))
+    rests = F.ceil(F.col("n_rest") / BLOCK)
+    met = F.transform(F.sequence(F.lit(0).cast("long"), rests - 1), lambda r: r * blocks + F.pmod(place, blocks))
+    meets = F.transform(every, lambda b: F.pmod(place, rests) * blocks + b)
+    split = split.withColumn("block", F.explode(F.when(F.col("rest"), F.array_union(meets, met)).otherwise(met)))
+    return found.unionByName(compare(split.drop("main", "n_rest")))
+
+
+def _find_links(read: Callable) -> Callable:
     def run(table: pa.Table) -> pa.Table:
         part = table["part"].to_numpy()
         order = np.argsort(part, kind="stable")
         first = np.flatnonzero(np.append(True, part[order][1:] != part[order][:-1]))
         nodes, found = table["node"].to_numpy(), []
-        reader = links(table)
-        for rows_ in np.split(order, first[1:]):
-            if len(rows_) > 1:
-                found += [(nodes[rows_[i]], nodes[rows_[j]]) for i, j in reader(rows_)]
+        signatures, similar_rows = read(table)
+        for rows in np.split(order, first[1:]):
+            if len(rows) < 2:
+                continue
+            confirm = similar_rows and (lambda i, j, rows=rows: similar_rows(rows[i], rows[j]))
+            if "rest" in table.column_names:
+                links = _bridge(signatures[rows], table["label"].to_numpy()[rows], table["rest"].to_numpy()[rows], confirm)
+            else:
+                links = _reach(signatures[rows], confirm)
+            found += [(nodes[rows[i]], nodes[rows[j]]) for i, j in links]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return spread.drop("own", "other", size, group).groupBy("lane").applyInArrow(run, "a long, b long")
-
+    return run
 
-def _signatures_of(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, HASHES)
 
+def _read_signatures(table: pa.Table) -> tuple[np.ndarray, None]:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, HASHES), None
 
-def _likely_links(table: pa.Table) -> Callable:
-    signatures = _signatures_of(table)
-    return lambda rows: _reach(signatures[rows], None)
 
-
-def _exact_links(table: pa.Table) -> Callable:
+def _read_texts(table: pa.Table) -> tuple[np.ndarray, Callable]:
     sets = list(shingle_sets(table["text"].combine_chunks()))
-    signatures = np.array([signature(s) for s in sets]).reshape(-1, HASHES)
-    return lambda rows: _reach(signatures[rows], lambda i, j: similar(sets[rows[i]], sets[rows[j]]))
+    return np.array([signature(s) for s in sets]).reshape(-1, HASHES), lambda i, j: similar(sets[i], sets[j])
 
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,15 +242,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     buckets = nodes.select("node", "signature").mapInArrow(_bands, "bucket long, node long")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = buckets.join(shared, "bucket").checkpoint()
-    likely = _in_groups(members.join(nodes.select("node", "signature"), "node"), "bucket", "size", members.count(), _likely_links)
-
-    clusters = connected_components(likely)
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    chosen = clusters.join(sizes, "component").join(nodes.drop("signature"), "node")
-    same = chosen["doc_id"].eqNullSafe(keyed["doc_id"]) & (chosen["tie"] == keyed["tie"])
-    with_text = chosen.join(keyed, same).select("node", "component", "size", "text")
-    links = _in_groups(with_text, "component", "size", clusters.count(), _exact_links)
+    members = buckets.join(shared, "bucket").withColumnRenamed("bucket", "group").checkpoint()
+    likely = _in_groups(members, lambda rows: rows.join(nodes.select("node", "signature"), "node"), _read_signatures)
+
+    clusters = connected_components(likely).withColumnRenamed("component", "group")
+    sizes = clusters.groupBy("group").agg(F.count("*").alias("size"))
+
+    def with_text(rows: DataFrame) -> DataFrame:
+        chosen = rows.join(nodes.drop("signature"), "node")
+        same = chosen["doc_id"].eqNullSafe(keyed["doc_id"]) & (chosen["tie"] == keyed["tie"])
+        return chosen.join(keyed, same).select(*rows.columns, "text")
+
+    links = _in_groups(clusters.join(sizes, "group"), with_text, _read_texts)
 
     groups = nodes.select("node", "doc_id").join(connected_components(links), "node", "left")
     groups = groups.withColumn("component", F.coalesce("component", "node"))

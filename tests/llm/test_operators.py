@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ccpivot.llm import bpe, language, simple8b
+from ccpivot.llm import near_duplicates as near
 from ccpivot.llm.benchmark_leaks import find_leaks
 from ccpivot.llm.bpe import BytePairEncoder, encode_texts
 from ccpivot.llm.components import connected_components
@@ -72,6 +73,27 @@ def test_near_duplicates_match_brute_force(docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_large_groups_are_compared_in_small_parts(spark, monkeypatch):
+    """Made up: a crowd of near copies, and a chain of texts that are only like their neighbours."""
+    base, long = words(7, 200), words(8, 1600).split()
+    texts = [f"{base} {words(1000 + i, 1)}{i}" for i in range(600)] + [" ".join(long[5 * i : 5 * i + 100]) for i in range(300)]
+
+    def limited(read):
+        def run(table):
+            assert len(table) < 300
+            return read(table)
+
+        return run
+
+    monkeypatch.setattr(near, "BLOCK", 50)
+    monkeypatch.setattr(near, "LANE_ROWS", 100)
+    for name in [n for n in ("_read_texts", "_exact_links") if hasattr(near, n)]:
+        monkeypatch.setattr(near, name, limited(getattr(near, name)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(near_duplicates(table).select("doc_id", "component_id").collect())
+    assert got == {i: 0 if i < 600 else 600 for i in range(900)}
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
