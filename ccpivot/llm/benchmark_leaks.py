@@ -5,7 +5,8 @@ of the items' own sizes slide over each document; their fingerprints look up
 items in a multi-index: the bits are split into blocks, and two fingerprints
 within ``RADIUS`` agree in some block up to ``RADIUS // BLOCKS`` bits.  The
 items found are compared exactly, by weighted Jaccard similarity, where a
-shingle weighs as often as it occurs.
+shingle weighs as often as it occurs.  A document shorter than an item is one
+window as a whole.
 
 A window can only reach the similarity if most of its shingles are those of
 items of its size.
@@ -83,11 +84,11 @@ class LeakIndex:
     def _key(size: int, k: int, value):
         return (size * BLOCKS + k) << 16 | value
 
-    def near(self, shingles: np.ndarray) -> np.ndarray:
-        """Items of this many shingles whose fingerprints are within ``RADIUS``."""
+    def near(self, shingles: np.ndarray, size: int) -> np.ndarray:
+        """Items of ``size`` shingles whose fingerprints are within ``RADIUS``."""
         fingerprint, found = simhash(shingles), []
         for k in range(BLOCKS):
-            wanted = self._key(len(shingles), k, self._block(fingerprint, k) ^ self.changes[k])
+            wanted = self._key(size, k, self._block(fingerprint, k) ^ self.changes[k])
             a, b = np.searchsorted(self.keys, wanted), np.searchsorted(self.keys, wanted, side="right")
             found += [self.items[x:y] for x, y in zip(a[a < b], b[a < b])]
         items = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
@@ -99,14 +100,15 @@ class LeakIndex:
         owner = self.table[(shingles >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
         best: dict[int, tuple[float, int]] = {}
         for number, size in enumerate(self.sizes, 1):
-            if size > len(shingles):
+            if SIMILARITY * size > len(shingles):
                 break
+            width = min(size, len(shingles))
             known = np.concatenate(([0], np.cumsum((owner == number) | (owner < 0))))
-            # Two bags of one size with similarity s share 2s / (1 + s) of it.
-            enough = 2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-9
-            for start in np.flatnonzero(known[size:] - known[:-size] >= enough).tolist():
-                window = shingles[start : start + size]
-                for i in self.near(window).tolist():
+            # Two bags with similarity s share s / (1 + s) of their sizes' sum.
+            enough = SIMILARITY / (1 + SIMILARITY) * (size + width) - 1e-9
+            for start in np.flatnonzero(known[width:] - known[:-width] >= enough).tolist():
+                window = shingles[start : start + width]
+                for i in self.near(window, size).tolist():
                     s = weighted_similarity(window, self.shingles[i])
                     if s >= SIMILARITY and s > best.get(i, (0.0, 0))[0]:
                         best[i] = (s, start)
@@ -148,7 +150,7 @@ def _find_in_part(docs: DataFrame, items: DataFrame) -> DataFrame:
                 total = np.concatenate(([0], np.cumsum(known)))
                 for r in np.flatnonzero(total[rows[1:]] - total[rows[:-1]] >= least).tolist():
                     for i, (similarity, start) in index.leaks(shingles[rows[r] : rows[r + 1]]).items():
-                        n = len(index.shingles[i]) + SHINGLE_WORDS - 1
+                        n = min(len(index.shingles[i]), int(rows[r + 1] - rows[r])) + SHINGLE_WORDS - 1
                         first, begin = words.row[r] + start, offsets[a + r] - offsets[a]
                         found.append((doc_ids[a + r].as_py(), index.ids[i], similarity, start, n,
                                       int(words.start[first] - begin), int(words.end[first + n - 1] - begin)))

@@ -132,6 +132,17 @@ def test_leaks_are_found_where_they_stand(spark, docs, no_docs):
     assert find_leaks(leaky, benchmark.limit(0)).count() == 0
 
 
+def test_a_document_shorter_than_an_item_is_compared(spark):
+    items = {i: words(60 + i, n).split() for i, n in enumerate((12, 20, 30, 60, 200))}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    short = spark.createDataFrame([(i, " ".join(w[1:-1])) for i, w in items.items()], "doc_id long, text string")
+    for leak in find_leaks(short, benchmark).collect():
+        n = len(items.pop(leak.doc_id))
+        assert (leak.item_id, leak.first_word, leak.n_words, leak.first_byte) == (leak.doc_id, 0, n - 2, 0)
+        assert leak.similarity == (n - 6) / (n - 4)
+    assert not items
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
