@@ -15,8 +15,10 @@ large corpus, so only those that can have a match are sorted, in parts:
 
 Documents are kept in shards of bounded size.  A shard settles what it can on
 its own: it sends one record of an anchor, and one copy of equal text, however
-many of its documents have it.  So a passage found in a third of all documents
-does not gather in one task.
+many of its documents have it.  The text around an anchor may still differ from
+document to document, as at the ends of a common passage.  When an anchor has
+``MANY_RUNS`` or more, its windows are dealt one by one, by their own hashes.  So
+a passage found in a third of all documents does not gather in one task.
 """
 
 from __future__ import annotations
@@ -35,6 +37,12 @@ ANCHOR = 16
 SHARD_BYTES = 16 << 20
 # Buckets for each shard: sorting suffixes takes much more memory than the text itself.
 BUCKETS = 4
+# Runs of one anchor that are not sorted in one bucket any more.
+MANY_RUNS = 1 << 16
+# A run's number of windows takes six bits of a byte.  The others mark an anchor with many runs, and the first run of
+# each anchor that a shard has settled.  From _SETTLED_RUNS on, a shard tells the logarithm of its number of such runs.
+_SIZE, _MANY, _FIRST = 63, 64, 128
+_SETTLED_RUNS = 64
 _NULL_ID = np.iinfo(np.int64).min
 _NOTES = "shard int, bucket int, settled boolean, data binary"
 _NOTE_TYPES = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("settled", pa.bool_()), ("data", pa.binary())])
@@ -124,14 +132,17 @@ def _send_anchors(buckets: int):
             return _notes([])
         owner = ids[np.searchsorted(offsets, start, side="right") - 1]
         several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
-        here = np.repeat(several, np.diff(np.append(first, len(hashes))))
+        n_runs = np.diff(np.append(first, len(hashes)))
+        here = np.repeat(several, n_runs)
         bucket = (hashes % np.uint64(buckets)).astype(np.int32)
-        rows = [(shard, b, True, _pack((start[i], "<u4"), (size[i], "u1")))
+        marked = size.copy()
+        marked[first] |= _FIRST
+        rows = [(shard, b, True, _pack((start[i], "<u4"), (marked[i], "u1")))
                 for b, i in ((b, np.flatnonzero(here)[k]) for b, k in _groups(bucket[here]))]
-        # Of an anchor that is settled here, others only need to know that it exists: a run of no windows.
+        # Of an anchor that is settled here, others only need to know that it exists, and about how often.
         tell = ~here
         tell[first] = True
-        size = np.where(here, 0, size)
+        size = np.where(here, _SETTLED_RUNS + np.repeat(np.log2(n_runs).astype(np.int64), n_runs), size)
         rows += [(shard, b, False, _pack((hashes[i] >> np.uint64(32), "<u4"), (start[i], "<u4"), (size[i], "u1")))
                  for b, i in ((b, np.flatnonzero(tell)[k]) for b, k in _groups(bucket[tell]))]
         return _notes(rows)
@@ -139,8 +150,12 @@ def _send_anchors(buckets: int):
     return run
 
 
-def _match_anchors(table: pa.Table) -> pa.Table:
-    """Keep the runs whose anchors two shards have, or one shard has in two documents."""
+def _match_anchors(table: pa.Table, many: int) -> pa.Table:
+    """Keep the runs whose anchors two shards have, or one shard has in two documents.
+
+    Those of an anchor with ``many`` runs are marked.  A shard that settled such
+    an anchor gets its first run back, with the mark and no windows.
+    """
     settled = np.array(table["settled"].to_pylist(), bool)
     rows = [tuple(r.values())[:4] for r in table.filter(pa.array(settled)).select(_NOTE_TYPES.names).to_pylist()]
     asking = table.filter(pa.array(~settled))
@@ -155,7 +170,12 @@ def _match_anchors(table: pa.Table) -> pa.Table:
         if not len(first):
             continue
         several = np.minimum.reduceat(shard, first) != np.maximum.reduceat(shard, first)
-        keep = np.repeat(several, np.diff(np.append(first, len(hashes)))) & (size > 0)
+        n_runs = np.diff(np.append(first, len(hashes)))
+        settled_runs = size >= _SETTLED_RUNS
+        weight = np.where(settled_runs, np.int64(1) << np.maximum(size.astype(np.int64) - _SETTLED_RUNS, 0), 1)
+        is_many = np.repeat(several & (np.add.reduceat(weight, first) >= many), n_runs)
+        keep = np.repeat(several, n_runs) & (is_many | ~settled_runs)
+        size = np.where(settled_runs, 0, size) | np.where(is_many, _MANY, 0)
         start, size, shard = start[keep], size[keep], shard[keep]
         rows += [(s, bucket, True, _pack((start[i], "<u4"), (size[i], "u1"))) for s, i in _groups(shard)]
     return _notes(rows)
@@ -172,35 +192,76 @@ def _bytes_of(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarr
     return data[np.repeat(start - before, size) + np.arange(size.sum())]
 
 
-def _send_text(table: pa.Table, runs: pa.Table) -> pa.Table:
-    """The text of each run for its bucket; of equal texts, only those of the smallest document."""
-    if not len(table) or not len(runs):
-        return _notes([])
-    shard = table["shard"][0].as_py()
-    _, ids, data, offsets = _open_shard(table)
-    (start, size), n = _unpack(runs["data"].to_pylist(), "<u4", "u1")
-    start, size = start.astype(np.int64), size.astype(np.int64)
-    bucket = np.repeat(runs["bucket"].to_numpy(), n)
-    owner = ids[np.searchsorted(offsets, start, side="right") - 1]
-    text = np.zeros(len(start), np.uint64)
+def _is_later(text: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which of some hashed texts a smaller document among their owners has too."""
+    order = np.lexsort((owner, text))
+    first = np.flatnonzero(np.append(True, text[order][1:] != text[order][:-1])[: len(order)])
+    least = np.empty(len(order), np.int64)
+    least[order] = np.repeat(owner[order][first], np.diff(np.append(first, len(order))))
+    return owner > least
+
+
+def _hash_spans(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes of the spans of ``size`` bytes from ``start`` on, each within one row."""
+    out = np.zeros(len(start), np.uint64)
     row = np.searchsorted(offsets, start, side="right") - 1
     by_row = np.argsort(row, kind="stable")
     for a, b in row_chunks(offsets):
         i = by_row[np.searchsorted(row[by_row], a) : np.searchsorted(row[by_row], b)]
         begin = start[i] - offsets[a]
-        text[i] = span_hashes(byte_totals(data[offsets[a] : offsets[b]]), begin, begin + size[i] + LENGTH - 1)
-    order = np.lexsort((owner, text))
-    first = np.flatnonzero(np.append(True, text[order][1:] != text[order][:-1]))
-    least = np.empty(len(order), np.int64)
-    least[order] = np.repeat(owner[order][first], np.diff(np.append(first, len(order))))
-    later = owner > least
-    rows = [(shard, -1, True, _pack((start[later], "<u4"), (_all_windows(size[later]), "<u8")))]
-    for b, k in _groups(bucket[~later]):
-        i = np.flatnonzero(~later)[k]
-        head = _pack((start[i], "<u4"), (size[i], "u1"), (owner[i], "<i8"))
-        rows.append((shard, b, False, np.int64(len(i)).tobytes() + head
-                     + _bytes_of(data, start[i], size[i] + LENGTH - 1).tobytes()))
-    return _notes(rows)
+        out[i] = span_hashes(byte_totals(data[offsets[a] : offsets[b]]), begin, begin + size[i])
+    return out
+
+
+def _read_runs(runs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of windows and bucket of a shard's runs, and whether their anchors have many."""
+    (start, code), n = _unpack(runs["data"].to_pylist(), "<u4", "u1")
+    start, bucket = start.astype(np.int64), np.repeat(runs["bucket"].to_numpy(), n)
+    size, many = (code & _SIZE).astype(np.int64), (code & _MANY) > 0
+    # Notes that the shard settled begin with the first run of an anchor, and only they mark any.
+    begin = (np.cumsum(n) - n)[n > 0]
+    settled = np.repeat((code[begin] & _FIRST) > 0, n[n > 0])
+    heads = np.flatnonzero(code & _FIRST)
+    told = np.isin(start[heads], start[size == 0])
+    many[settled] = told[np.cumsum((code & _FIRST) > 0)[settled] - 1]
+    keep = size > 0
+    return start[keep], size[keep], bucket[keep], many[keep]
+
+
+def _send_text(buckets: int):
+    """The text of each run for its bucket; of equal texts, only those of the smallest document."""
+
+    def run(table: pa.Table, runs: pa.Table) -> pa.Table:
+        if not len(table) or not len(runs):
+            return _notes([])
+        shard = table["shard"][0].as_py()
+        _, ids, data, offsets = _open_shard(table)
+        start, size, bucket, many = _read_runs(runs)
+        owner = ids[np.searchsorted(offsets, start, side="right") - 1]
+        later = _is_later(_hash_spans(data, offsets, start, size + LENGTH - 1), owner)
+        rows = [(shard, -1, True, _pack((start[later], "<u4"), (_all_windows(size[later]), "<u8")))]
+        split, whole = np.flatnonzero(~later & many), ~later & ~many
+        if len(split):
+            n = size[split]
+            first = np.cumsum(n) - n
+            step = np.arange(n.sum()) - np.repeat(first, n)
+            begin, of = np.repeat(start[split], n) + step, np.repeat(owner[split], n)
+            text = _hash_spans(data, offsets, begin, np.full(len(begin), LENGTH))
+            known = _is_later(text, of)
+            mask = np.add.reduceat(np.where(known, np.uint64(1) << step.astype(np.uint64), np.uint64(0)), first)
+            rows.append((shard, -1, True, _pack((start[split][mask > 0], "<u4"), (mask[mask > 0], "<u8"))))
+            start, owner = np.append(start[whole], begin[~known]), np.append(owner[whole], of[~known])
+            size = np.append(size[whole], np.ones(len(start) - whole.sum(), np.int64))
+            bucket = np.append(bucket[whole], (text[~known] % np.uint64(buckets)).astype(np.int32))
+        else:
+            start, size, owner, bucket = start[whole], size[whole], owner[whole], bucket[whole]
+        for b, i in _groups(bucket):
+            head = _pack((start[i], "<u4"), (size[i], "u1"), (owner[i], "<i8"))
+            rows.append((shard, b, False, np.int64(len(i)).tobytes() + head
+                         + _bytes_of(data, start[i], size[i] + LENGTH - 1).tobytes()))
+        return _notes(rows)
+
+    return run
 
 
 def earlier_matches(data: np.ndarray, begin: np.ndarray, document: np.ndarray) -> np.ndarray:
@@ -244,12 +305,9 @@ def _match_text(table: pa.Table) -> pa.Table:
         whole = np.concatenate([span_hashes(byte_totals(data[begin[a] : begin[b - 1] + spans[b - 1]]),
                                             begin[a:b] - begin[a], begin[a:b] - begin[a] + spans[a:b])
                                 for a, b in row_chunks(np.append(begin, len(data)))])
-        order = np.lexsort((owner, whole))
-        first = np.flatnonzero(np.append(True, whole[order][1:] != whole[order][:-1]))
-        least = np.empty(len(order), np.int64)
-        least[order] = np.repeat(owner[order][first], np.diff(np.append(first, len(order))))
-        mask = np.where(owner > least, _all_windows(size), np.uint64(0))
-        left = np.flatnonzero(owner == least)
+        later = _is_later(whole, owner)
+        mask = np.where(later, _all_windows(size), np.uint64(0))
+        left = np.flatnonzero(~later)
         n = size[left]
         step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         hit = earlier_matches(data, np.repeat(begin[left], n) + step, np.repeat(owner[left], n))
@@ -309,8 +367,9 @@ def remove_repeated_text(docs: DataFrame, with_text: bool = True) -> DataFrame:
     # What a shard has settled only passes through, so it is spread by shard instead of bucket.
     lane = F.when(F.col("settled"), F.col("shard")).otherwise(F.col("bucket")).alias("lane")
     anchors = shards.groupBy("shard").applyInArrow(_send_anchors(BUCKETS * parts), _NOTES)
-    runs = anchors.select("*", lane).groupBy("lane").applyInArrow(_match_anchors, _NOTES)
-    texts = shards.groupBy("shard").cogroup(runs.groupBy("shard")).applyInArrow(_send_text, _NOTES)
+    many = MANY_RUNS
+    runs = anchors.select("*", lane).groupBy("lane").applyInArrow(lambda notes: _match_anchors(notes, many), _NOTES)
+    texts = shards.groupBy("shard").cogroup(runs.groupBy("shard")).applyInArrow(_send_text(BUCKETS * parts), _NOTES)
     masks = texts.select("*", lane).groupBy("lane").applyInArrow(_match_text, _NOTES)
     out = shards.select("row").withColumns({
         "n_bytes": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long"),

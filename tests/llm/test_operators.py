@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ccpivot.llm import bpe, language, simple8b
+from ccpivot.llm import bpe, language, repeated_text, simple8b
 from ccpivot.llm import near_duplicates as near
 from ccpivot.llm.benchmark_leaks import find_leaks
 from ccpivot.llm.bpe import BytePairEncoder, encode_texts
@@ -100,7 +100,7 @@ def test_components_of_a_path_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
-def test_repeated_text_matches_brute_force(docs, no_docs):
+def _cut_one_by_one(docs):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     key = {i: -1 if i is None else i for i, _ in rows}
     first: dict[bytes, int] = {}
@@ -115,11 +115,34 @@ def test_repeated_text_matches_brute_force(docs, no_docs):
                 gone[s : s + 50] = True
         kept = np.frombuffer(b, np.uint8)[~gone].tobytes()
         want.append((i, len(b), int(gone.sum()), hashlib.sha256(kept).hexdigest()))
+    return want
+
+
+def test_repeated_text_matches_brute_force(docs, no_docs):
+    want = _cut_one_by_one(docs)
     got = remove_repeated_text(docs).select("row.doc_id", "n_bytes", "n_removed", "kept_sha256").collect()
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
     assert remove_repeated_text(no_docs).count() == 0
 
 
+def test_a_common_passage_does_not_gather_in_one_bucket(spark, monkeypatch):
+    """Made up: one passage in all documents, each time between other words."""
+    passage, match = words(70, 40), repeated_text._match_text
+    rows = [(i, f"{words(2000 + i, 12)} {passage} {words(5000 + i, 12)}") for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def limited(notes):
+        sent = notes.filter(pa.array([b >= 0 for b in notes["bucket"].to_pylist()]))
+        assert sum(len(d) for d in sent["data"].to_pylist()) < 70_000
+        return match(notes)
+
+    monkeypatch.setattr(repeated_text, "_match_text", limited)
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 8192)
+    monkeypatch.setattr(repeated_text, "MANY_RUNS", 100, raising=False)
+    got = remove_repeated_text(table).select("row.doc_id", "n_bytes", "n_removed", "kept_sha256").collect()
+    assert sorted(map(tuple, got)) == sorted(_cut_one_by_one(table))
+
+
 def test_leaks_are_found_where_they_stand(spark, docs, no_docs):
     item, other = words(50, 30), words(51, 30)
     benchmark = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "too short")], "item_id long, text string")
