@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title xmp iframe noembed noframes noscript".split())
 HIDDEN = frozenset(
-    "head script style template title noscript iframe noembed noframes datalist object svg math audio video canvas "
-    "select textarea".split())
+    "head script style template title noscript iframe noembed noframes datalist object audio video canvas".split())
+# What formulas and drawings hold besides the text they show.
+UNDRAWN = frozenset("annotation annotation-xml defs desc metadata symbol clippath mask marker pattern".split())
+# In formulas and drawings, text that stands apart from what is next to it.
+APART = frozenset("text foreignobject mtd".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure fieldset".split())
 BLOCKS = SPACED | frozenset(
     "html body address article aside details dialog dd div dt figcaption footer form header hgroup hr legend li main nav "
@@ -54,10 +57,13 @@ _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\
 class Element:
     """A node of the page's tree; a child is another node or a string."""
 
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "drawn", "children")
 
-    def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+    def __init__(self, tag: str, attributes: str = "", drawn: bool = False):
+        self.tag, self.attributes, self.drawn, self.children = tag, attributes, drawn, []
+
+    def is_apart(self) -> bool:
+        return self.tag in ("select", "option") or self.drawn and self.tag in APART
 
     def attribute(self, name: str) -> str | None:
         """An attribute's value, empty if it has none, or None without the attribute."""
@@ -67,7 +73,7 @@ class Element:
         return None
 
     def is_hidden(self) -> bool:
-        if self.tag in HIDDEN:
+        if self.tag in HIDDEN or self.drawn and self.tag in UNDRAWN:
             return True
         a = self.attributes.lower()
         if "hidden" not in a and "none" not in a and "collapse" not in a:
@@ -75,6 +81,21 @@ class Element:
         return (self.attribute("hidden") is not None or bool(_STYLE_HIDES.search(self.attribute("style") or ""))
                 or self.tag == "input")
 
+    def shown_options(self) -> list[Element]:
+        """The options of a select that show: all of a list box, or the chosen one of a menu."""
+        options, todo = [], self.children[::-1]
+        while todo:
+            e = todo.pop()
+            if isinstance(e, Element):
+                if e.tag == "option":
+                    options.append(e)
+                todo.extend(reversed(e.children))
+        rows = self.attribute("size") or ""
+        if self.attribute("multiple") is not None or re.fullmatch(r"0*[1-9]\d+|0*[2-9]", rows):
+            return options
+        chosen = [e for e in options if e.attribute("selected") is not None]
+        return chosen[-1:] or [e for e in options if e.attribute("disabled") is None][:1]
+
 
 def build_tree(html: str) -> Element:
     """The page as a tree; unknown end tags are dropped and open elements end with their parents."""
@@ -117,12 +138,16 @@ def build_tree(html: str) -> Element:
             close(depth)
         elif n_open.get("p") and tag in BLOCKS and (depth := find(("p",), _PARAGRAPH_STOPS)):
             close(depth)
-        element = Element(tag, m["attributes"])
+        drawn = tag in ("svg", "math") or bool(n_open.get("svg") or n_open.get("math"))
+        element = Element(tag, m["attributes"], drawn)
         stack[-1].children.append(element)
+        if drawn and m["attributes"].endswith("/"):
+            continue
         if tag in RAW_TEXT:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)
             stop = end.start() if end else len(html)
-            element.children.append(html[at:stop])
+            text = html[at:stop]
+            element.children.append(re.sub(r"\A\r?\n", "", unescape(text)) if tag == "textarea" else text)
             at = stop
             if end:
                 at = html.find(">", stop) + 1 or len(html)
@@ -240,11 +265,17 @@ def render(root: Element) -> str:
                 flow.indent += 2
             elif tag == "pre":
                 preformatted += 1
+            elif tag == "textarea":
+                flow.end_line()
+                preformatted += 1
+            elif node.is_apart():
+                flow.space = True
             elif tag == "hr":
                 flow.inline("---")
                 flow.end_line()
             todo.append((node, True))
-            todo.extend((child, False) for child in reversed(node.children))
+            children = node.shown_options() if tag == "select" else node.children
+            todo.extend((child, False) for child in reversed(children))
             continue
         if tag in ("td", "th") and tables:
             flow.end_line()
@@ -266,6 +297,11 @@ def render(root: Element) -> str:
             flow.indent -= 2
         elif tag == "pre":
             preformatted -= 1
+        elif tag == "textarea":
+            flow.end_line()
+            preformatted -= 1
+        elif node.is_apart():
+            flow.space = True
         if tag in SPACED and not (tag in ("ul", "ol") and lists):
             flow.blank = True
     flow.end_line()

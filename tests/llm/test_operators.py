@@ -272,6 +272,19 @@ def test_page_text_layout(spark):
     assert [r.text for r in extract_text(table).collect()] == ["", "", "<", "", "", "", "", "deep", "y"]
 
 
+def test_page_text_of_formulas_drawings_and_forms():
+    formula = "<p>so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></semantics></math>."
+    assert page_text(formula) == "so x=1."
+    drawing = "<svg><title>no</title><defs/><path d='M0'/><defs><text>no</text></defs><text>left</text><text>right</text></svg> end"
+    assert page_text(drawing) == "left right end"
+    assert page_text("<desc>shown</desc> a<text>b</text>") == "shown ab"
+    assert page_text("Note<textarea>\na &lt; b\n  c</textarea>end") == "Note\na < b\n  c\nend"
+    options = "<option>one<option{}>two<option>three</select> end"
+    assert page_text("Pick<select>" + options.format("")) == "Pick one end"
+    assert page_text("Pick<select>" + options.format(" selected")) == "Pick two end"
+    assert page_text("Pick<select multiple>" + options.format("")) == "Pick one two three end"
+
+
 def test_toxicity_on_held_out_texts(spark, no_docs):
     # Made up: one rare word marks a text.
     rows = [(i, words(i, 40) + (" vile, " if i % 4 == 0 else " mild ") + words(i + 9000, 40), float(i % 4 == 0)) for i in range(1200)]
