@@ -54,8 +54,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, tables, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    # Ids may be missing or shared, so a document is known by its text.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = find_leaks(texts, read_table(spark, tables, "benchmark")).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["_leak"], "left_anti")
 
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -18,6 +18,14 @@ def test_each_stage_takes_effect(spark, out_dir):
     assert out[0].text == base and base[:300] not in out[3].text and out[3].n_chars == len(out[3].text)
 
 
+def test_leaks_without_an_id_are_dropped(spark, out_dir):
+    item, clean = words(2, 30), words(3, 60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{out_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean), (2, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, out_dir).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, clean), (1, clean), (2, None)], key=str)
+
+
 def test_empty_corpus(spark, out_dir):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], schema).write.parquet(f"{out_dir}/documents.parquet")
