@@ -1,11 +1,12 @@
 """Ready-made jobs over a folder of corpus tables, each ``(spark, tables) -> DataFrame``.
 
-The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and
-``embeddings``.  Tokenizer files lie in the folder that ``TOKENIZER_DIR`` names.
+The tables are ``documents``, ``labels``, ``benchmark``, ``pages``,
+``conversations`` and ``embeddings``.  Tokenizer files lie in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 
 from ccpivot.llm.benchmark_leaks import find_leaks
 from ccpivot.llm.bpe import encode_texts
+from ccpivot.llm.chat_format import chat_digests, format_chats
 from ccpivot.llm.language import identify_language, train_language_model
 from ccpivot.llm.near_duplicates import near_duplicates
 from ccpivot.llm.neighbours import nearest_neighbours
 from ccpivot.llm.page_text import extract_text
+from ccpivot.llm.ranked_search import search, write_search_index
 from ccpivot.llm.repeated_text import remove_repeated_text
 from ccpivot.llm.token_files import read_token_files, write_token_files
 from ccpivot.llm.toxicity import sample_labels, score_toxicity, train_toxicity
+from ccpivot.llm.vector_codes import encode_vectors, train_codebooks
 from ccpivot.llm.web_archive import read_archives, write_archives
 from ccpivot.scratch import Scratch
 from ccpivot.sources.tables import read_table
@@ -99,3 +103,27 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     held_out = in_fold(3, 1)
     model = train_language_model(docs.where(~held_out))
     return identify_language(docs, model, keep=["doc_id", held_out.alias("held_out")])
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Format conversations given as one row per turn, and list what the formatted text holds."""
+    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
+    formatted, _ = format_chats(turns, F.col("conv_id"), F.col("turn"), record)
+    return chat_digests(formatted).withColumnRenamed("chat", "conv_id")
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """A four-byte code of every vector, its error, and the error of all vectors with its label."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "label", "embedding")
+    books = train_codebooks(vectors)
+    coded = encode_vectors(vectors, books).select("row.*", "code", "error").checkpoint()
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(books.text().encode()).hexdigest()
+    return coded.join(totals, coded["label"].eqNullSafe(totals["_label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that rank highest for the terms of each benchmark item."""
+    index = write_search_index(read_table(spark, tables, "documents"), Scratch(spark, "search").path("index"))
+    return search(index, read_table(spark, tables, "benchmark"))
