@@ -87,36 +87,44 @@ def _seed_column(seed: int | None) -> Column:
     return F.lit(int(seed)).cast("long")
 
 
-def rank_vertices(
-    vertices: DataFrame,
-    seed: int | None = None,
-    keys: Sequence[str] = (),
+def number_by_hash(
+    rows: DataFrame, hashed: Column, ties: Sequence[str], name: str, keys: Sequence[str] = (),
     bucket_digits: int = DEFAULT_RANK_BUCKET_DIGITS,
 ) -> DataFrame:
-    """Give each vertex a distinct rank 1..n per graph, ordered by ``(md5('<seed>:<id>'), id)``.
-
-    ``vertices`` has ``(keys..., id, ...)`` with distinct ids per graph; other
-    columns are carried through.  With ``seed=None`` the seed is read from a
-    ``seed`` column, so one table can rank many seeds at once.
+    """Number ``rows`` 1..n per graph, in column ``name``, by a hexadecimal hash and then by ``ties``.
 
-    A global ``row_number`` would sort every vertex in one task.  Instead the
+    A global ``row_number`` would sort every row in one task.  Instead the
     rows are split into buckets by a prefix of the hash, numbered within each
     bucket, and shifted by the number of rows in earlier buckets.  The offsets
     table has at most ``16**bucket_digits`` rows per graph.
     """
     keys = list(keys)
-    h = rank_hash(_seed_column(seed), F.col("id"))
-    v = vertices.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, bucket_digits))
+    v = rows.withColumn("_h", hashed).withColumn("_b", F.substring("_h", 1, bucket_digits))
     counts = v.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     if not keys:
         # One row per bucket: bounded by 16**bucket_digits whatever the graph size.
         offsets = F.broadcast(offsets)
-    within = Window.partitionBy(*keys, "_b").orderBy("_h", "id")
+    within = Window.partitionBy(*keys, "_b").orderBy("_h", *ties)
     numbered = v.withColumn("_rn", F.row_number().over(within))
     out = numbered.join(offsets, [*keys, "_b"])
-    return out.withColumn("rank", (F.col("_off") + F.col("_rn")).cast("long")).drop("_h", "_b", "_rn", "_off")
+    return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long")).drop("_h", "_b", "_rn", "_off")
+
+
+def rank_vertices(
+    vertices: DataFrame,
+    seed: int | None = None,
+    keys: Sequence[str] = (),
+    bucket_digits: int = DEFAULT_RANK_BUCKET_DIGITS,
+) -> DataFrame:
+    """Give each vertex a distinct rank 1..n per graph, ordered by ``(md5('<seed>:<id>'), id)``.
+
+    ``vertices`` has ``(keys..., id, ...)`` with distinct ids per graph; other
+    columns are carried through.  With ``seed=None`` the seed is read from a
+    ``seed`` column, so one table can rank many seeds at once.
+    """
+    return number_by_hash(vertices, rank_hash(_seed_column(seed), F.col("id")), ["id"], "rank", keys, bucket_digits)
 
 
 def vertex_table(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Jobs that check the proposed ``matchings`` against ``edges``."""
+"""Jobs that check the proposed ``matchings`` against ``edges``, complete them, and find a matching of their own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ccpivot.operators import validate
+from ccpivot.operators import matching, validate
 from ccpivot.sources.tables import edges_table, matchings_table
 
 
@@ -33,6 +33,16 @@ def overmatched_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def complete_matchings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(proposal, src, dst, added)``: every valid proposal, extended until no edge has two free ends."""
+    return matching.complete_matchings(edges_table(spark, tables_dir), matchings_table(spark, tables_dir))
+
+
+def large_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(id, mate)`` of every vertex in a matching with at least two thirds of the most pairs possible."""
+    return matching.large_matching(edges_table(spark, tables_dir))
+
+
 # Reference SQL (DuckDB).
 
 _PAIRS = "SELECT proposal, least(src, dst) AS src, greatest(src, dst) AS dst FROM matchings"

@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ccpivot.operators import improve, search
 from ccpivot.operators import pivot as pv
-from ccpivot.operators import search
 from ccpivot.scratch import Scratch
 from ccpivot.sources.tables import edges_table
 from ccpivot.sources.text import write_clustering
@@ -207,6 +207,28 @@ def cluster_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     ])
 
 
+def _write_improved(spark: SparkSession, found: improve.Improved, output_dir: str | None, label: str) -> DataFrame:
+    out = output_dir or _new_output(spark, label)
+    log.warning("%s: %d disagreements before, %d after %d steps, written to %s",
+                label, found.before, found.after, len(found.scores) - 1, out)
+    write_clustering(found.clustering, out)
+    return spark.read.schema("id long, cluster long").csv(out)
+
+
+def refine_pivot_clustering(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Move vertices of the seed-42 clustering to better clusters, and write the result to a new folder.
+
+    ``(id, cluster)``, each cluster named by its lowest id.  The scores before
+    and after are logged as a warning, so that a default session shows them.
+    """
+    return _write_improved(spark, improve.refine_clustering(_run(spark, tables_dir)), output_dir, "refine-clusters")
+
+
+def merge_pivot_clusters(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge clusters of the seed-42 clustering while that lowers the score; written and logged likewise."""
+    return _write_improved(spark, improve.merge_clusters(_run(spark, tables_dir)), output_dir, "merge-clusters")
+
+
 def open_ended_seed_search(spark: SparkSession, tables_dir: str, log_path: str | None = None,
                            trials: int | None = 4, first_seed: int | None = None,
                            batch_size: int = 4) -> DataFrame:
