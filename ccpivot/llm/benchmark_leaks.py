@@ -54,12 +54,17 @@ class LeakIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids, self.shingles = [], []
+        self.short: dict[int, dict[int, list[int]]] = {}
         for item, text in items:
             data, offsets = text_buffer(pa.array([text]))
             words = hash_words(data, offsets)
             if len(words.hash) >= SHINGLE_WORDS:
                 self.ids.append(item)
                 self.shingles.append(hash_shingles(words)[0])
+            elif len(words.hash):
+                # Too short for a shingle: all its words in a row are one.
+                self.short.setdefault(len(words.hash), {}).setdefault(
+                    int(hash_shingles(words, len(words.hash))[0][0]), []).append(item)
         self.sizes = sorted({len(s) for s in self.shingles})
         self.fingerprints = np.array([simhash(s) for s in self.shingles], np.uint64)
         # By hashed shingle, the size of the items that have it, counted from 1; -1 for items of several sizes.
@@ -119,8 +124,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where ``docs`` ``(doc_id, text)`` hold items of ``benchmark`` ``(item_id, text)``.
 
     One row per document row and item: the most similar window, the first of
-    equals, by words and bytes.  Items and documents of fewer than five words
-    have no shingle and match nothing, as do null texts.
+    equals, by words and bytes.  An item of fewer than five words has no
+    shingle and is found where a document has the same words in a row.  Null
+    texts match nothing.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), "text")
     parts = max(1, -(-items.count() // PART_ITEMS))
@@ -154,6 +160,16 @@ def _find_in_part(docs: DataFrame, items: DataFrame) -> DataFrame:
                         first, begin = words.row[r] + start, offsets[a + r] - offsets[a]
                         found.append((doc_ids[a + r].as_py(), index.ids[i], similarity, start, n,
                                       int(words.start[first] - begin), int(words.end[first + n - 1] - begin)))
+                for size, items in index.short.items():
+                    runs, rows = hash_shingles(words, size)
+                    seen = set()
+                    for at in np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64))).tolist():
+                        r = int(np.searchsorted(rows, at, side="right")) - 1
+                        first, begin = words.row[r] + at - rows[r], offsets[a + r] - offsets[a]
+                        for item in items[int(runs[at])] if (r, runs[at]) not in seen else ():
+                            found.append((doc_ids[a + r].as_py(), item, 1.0, int(at - rows[r]), size,
+                                          int(words.start[first] - begin), int(words.end[first + size - 1] - begin)))
+                        seen.add((r, runs[at]))
             if found:
                 types = [pa.int64(), pa.int64(), pa.float64(), *[pa.int64()] * 4]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)

@@ -82,7 +82,7 @@ def page_archives(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near duplicates of every document, and whether it is the one to keep."""
-    groups = near_duplicates(read_table(spark, tables, "documents")).drop("tie")
+    groups = near_duplicates(read_table(spark, tables, "documents")).drop("tie", "group")
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = 4
-# Upper bound on training documents per language.
-MAX_DOCS_PER_LANGUAGE = 1000
+# Training documents of one language, and of all languages together.
+MAX_DOCS_PER_LANGUAGE, MAX_DOCS = 1000, 10_000
 UNDETERMINED = "und"
 CHUNK_BYTES = 1 << 21
 # Bytes coded at once; each needs about 100 bytes of working memory.
@@ -167,15 +167,19 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, most: int = MAX_DOCS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``docs`` ``(doc_id, text, lang)``: up to ``most`` documents of each language, whole.
+    """Learn from ``docs`` ``(doc_id, text, lang)``: documents of each language, whole.
 
-    Documents are picked by a hash of their id.  Tasks count byte grams; only
-    distinct grams with their counts reach the driver.
+    A language with more documents gives about ``most``, picked by a hash of id
+    and text below a threshold that follows from its count.  With many languages
+    each gives fewer, so that all together stay within ``MAX_DOCS``.  Tasks count
+    byte grams; only distinct grams with their counts reach the driver.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= most)
-    texts = known.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")
+    counts = known.groupBy("lang").agg(F.count("*").alias("_n"))
+    most = F.least(F.lit(most), F.greatest(F.lit(1), F.floor(F.lit(MAX_DOCS) / F.count("*").over(Window.partitionBy()))))
+    share = counts.select("lang", (most / F.col("_n")).alias("_share"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(1 << 30)
+    texts = known.select("doc_id", "text", "lang").join(share, "lang").where(place < F.col("_share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -228,10 +228,11 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near duplicates that each of ``docs`` ``(doc_id, text)`` belongs to.
 
-    Returns ``doc_id``, ``tie`` (a hash of the text), ``n_shingles`` and
-    ``component_id``, the smallest id that links lead to.  A document without
-    words is linked with none.  A row without an id takes part, but names no
-    group; alone, it has no ``component_id``.
+    Returns ``doc_id``, ``tie`` (a hash of the text), ``n_shingles``,
+    ``component_id``, the smallest id that links lead to, and ``group``, which
+    tells groups apart whatever their ids.  A document without words is linked
+    with none and has no ``group``.  A row without an id takes part, but names
+    no group; alone, it has no ``component_id``.
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("tie"))
     summary = keyed.select("doc_id", "tie", "text").mapInArrow(
@@ -258,7 +259,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = nodes.select("node", "doc_id").join(connected_components(links), "node", "left")
     groups = groups.withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = groups.join(least, "component").select("node", "component_id")
+    named = groups.join(least, "component").select("node", "component_id", F.col("component").alias("group"))
     # A node may have any number of copies among the documents; only their side of the join is large.
     out = summary.drop("signature").join(named, "node", "left")
-    return out.select("doc_id", "tie", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return out.select("doc_id", "tie", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group")

@@ -1,17 +1,18 @@
 """Removal of long passages that an earlier document already has.
 
 A byte goes when it lies in a string of ``LENGTH`` bytes that also starts in a
-document with a smaller id, so the first copy of a passage stays.  This is what
-a suffix array of the whole corpus gives: in suffix order, equal strings stand
-together, and a suffix has an earlier factor of that length when a neighbour in
-its stretch belongs to a smaller document.  Nobody can sort all suffixes of a
-large corpus, so only those that can have a match are sorted, in parts:
+document with a smaller id, so the first copy of a passage stays.  A suffix array
+tells which: the longest previous factor of a suffix begins at the nearest
+position before or after it, in suffix order, that has a smaller document.
+Nobody can sort all suffixes of a large corpus, so only those that can have a
+match are sorted, in parts:
 
 1.  In every window of ``LENGTH`` bytes the short string with the smallest hash
     is its anchor.  Equal windows have equal anchors, at the same place.
 2.  Anchors are compared in buckets of hashes; one found in a single document
     ends there, with its windows.
-3.  The text around the others is sorted bucket by bucket, suffix by suffix.
+3.  The suffixes around the others are sorted bucket by bucket, and the previous
+    and next smaller positions of each tell its longest previous factor.
 
 Documents are kept in shards of bounded size.  A shard settles what it can on
 its own: it sends one record of an anchor, and one copy of equal text, however
@@ -37,6 +38,8 @@ ANCHOR = 16
 SHARD_BYTES = 16 << 20
 # Buckets for each shard: sorting suffixes takes much more memory than the text itself.
 BUCKETS = 4
+# Suffixes whose first LENGTH bytes are copied and sorted at once.
+SORTED_AT_ONCE = 1 << 19
 # Runs of one anchor that are not sorted in one bucket any more.
 MANY_RUNS = 1 << 16
 # A run's number of windows takes six bits of a byte.  The others mark an anchor with many runs, and the first run of
@@ -264,22 +267,61 @@ def _send_text(buckets: int):
     return run
 
 
+def _previous_smaller(x: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each value, the nearest position before it, from ``start`` on, with a smaller one; else one before ``start``.
+
+    A pointer that meets no smaller value goes on to where that value points, so pointers double their reach.
+    """
+    at = np.arange(len(x)) - 1
+    left = np.flatnonzero((at >= start) & (x[at] >= x))
+    while len(left):
+        at[left] = at[at[left]]
+        here = at[left]
+        left = left[(here >= start[left]) & (x[here] >= x[left])]
+    return at
+
+
+def _have_factor(suffixes: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """Which suffixes have a longest previous factor of at least ``LENGTH`` bytes, all of which are given.
+
+    That factor begins at the previous or next position in suffix order that has
+    a smaller document, and is as long as what all suffixes up to there share.
+    So it is long enough when that position is in the suffix's own stretch.
+    """
+    order = np.argsort(suffixes, kind="stable")
+    ordered, x = suffixes[order], document[order]
+    new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    end = np.append(new[1:], len(order))
+    size = end - new
+    start, out = np.repeat(new, size), np.empty(len(order), bool)
+    before = _previous_smaller(x, start) >= start
+    # The next smaller position is the previous one from behind.
+    from_behind = np.repeat(len(order) - end, size)[::-1]
+    after = (_previous_smaller(x[::-1], from_behind) >= from_behind)[::-1]
+    out[order] = before | after
+    return out
+
+
 def earlier_matches(data: np.ndarray, begin: np.ndarray, document: np.ndarray) -> np.ndarray:
     """Which suffixes, from ``begin`` on, have a previous factor of ``LENGTH`` bytes in a smaller document.
 
-    Suffixes are sorted by their first ``LENGTH`` bytes.  Equal ones stand
-    together, so the previous or next smaller document in suffix order shares
-    that many bytes exactly when the smallest of the stretch is smaller.
+    Suffixes are put in order by their first eight bytes, and then, about
+    ``SORTED_AT_ONCE`` at a time, by all that matters of them.
     """
+    out = np.zeros(len(begin), bool)
     if not len(begin):
-        return np.zeros(0, bool)
-    windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[begin].view(f"S{LENGTH}").ravel()
-    order = np.argsort(windows, kind="stable")
-    ordered = windows[order]
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    least = np.repeat(np.minimum.reduceat(document[order], first), np.diff(np.append(first, len(order))))
-    out = np.empty(len(begin), bool)
-    out[order] = document[order] > least
+        return out
+    head = np.zeros(len(begin), np.uint64)
+    for k in range(8):
+        head = (head << np.uint64(8)) | data[begin + k]
+    order = np.argsort(head, kind="stable")
+    head = head[order]
+    windows, a = np.lib.stride_tricks.sliding_window_view(data, LENGTH), 0
+    while a < len(order):
+        b = int(np.searchsorted(head, head[min(a + SORTED_AT_ONCE, len(order)) - 1], side="right"))
+        part = order[a:b]
+        out[part] = _have_factor(windows[begin[part]].view(f"S{LENGTH}").ravel(), document[part])
+        a = b
     return out
 
 

@@ -36,6 +36,8 @@ from ccpivot.llm.simple8b import decode, encode
 END_ID = 2
 # A segment is closed once it holds this many ids.
 SEGMENT_IDS = 1 << 20
+# Segments that one task reads back.
+SEGMENTS_PER_TASK = 8
 CACHED_WORDS = 600_000
 # Most Western words have no character from here on.  Lower case keeps those before it there, save the dotted capital I.
 LATIN_END = 0x180
@@ -200,5 +202,7 @@ def read_token_files(index: DataFrame, ids: bool = True) -> DataFrame:
                     columns + ([pa.array(own, pa.binary())] if ids else []),
                     ["doc_id", "start", "n_tokens", "ids_crc32"] + (["ids"] if ids else []))
 
-    spread = placed.select("file", "offset", "bytes", "start").repartition("file", "offset")
+    # Index rows are so small that Spark would give them all to one task, which then reads every file.
+    tasks = max(1, -(-index.count() // SEGMENTS_PER_TASK))
+    spread = placed.select("file", "offset", "bytes", "start").repartitionByRange(tasks, "file", "offset")
     return spread.mapInArrow(run, schema)

@@ -247,4 +247,5 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, pa.schema(fields))
 
-    return files.select("file").repartition("file").mapInArrow(run, schema)
+    # One task a package; left to itself, Spark would give the few short rows to a single task.
+    return files.select("file").repartitionByRange(max(1, files.count()), "file").mapInArrow(run, schema)

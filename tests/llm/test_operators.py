@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ccpivot.llm import bpe, language, repeated_text, simple8b
+from ccpivot.llm import bpe, language, repeated_text, simple8b, web_archive
 from ccpivot.llm import near_duplicates as near
 from ccpivot.llm.benchmark_leaks import find_leaks
 from ccpivot.llm.bpe import BytePairEncoder, encode_texts
@@ -114,13 +114,28 @@ def _cut_one_by_one(docs):
             if first[b[s : s + 50]] < key[i]:
                 gone[s : s + 50] = True
         kept = np.frombuffer(b, np.uint8)[~gone].tobytes()
-        want.append((i, len(b), int(gone.sum()), hashlib.sha256(kept).hexdigest()))
+        want.append((i, len(b), int(gone.sum()), int(np.diff(gone, prepend=False)[gone].sum()), hashlib.sha256(kept).hexdigest()))
     return want
 
 
+@pytest.mark.parametrize("at_once", [1 << 19, 50])
+def test_previous_factors(monkeypatch, at_once):
+    """Which suffixes of made-up bytes start with 50 bytes that a smaller document has."""
+    monkeypatch.setattr(repeated_text, "SORTED_AT_ONCE", at_once)
+    rng = np.random.default_rng(4)
+    data = np.concatenate([b"\0" * 60 and np.frombuffer(x, np.uint8) for x in (b"\0" * 200, b"ab" * 150, bytes(range(256)) * 3)])
+    begin = rng.permutation(len(data) - 50)
+    document = rng.integers(0, 30, len(begin))
+    text, first = data.tobytes(), {}
+    for b, d in zip(begin.tolist(), document.tolist()):
+        first[text[b : b + 50]] = min(d, first.get(text[b : b + 50], d))
+    want = [first[text[b : b + 50]] < d for b, d in zip(begin.tolist(), document.tolist())]
+    assert repeated_text.earlier_matches(data, begin, document).tolist() == want
+
+
 def test_repeated_text_matches_brute_force(docs, no_docs):
     want = _cut_one_by_one(docs)
-    got = remove_repeated_text(docs).select("row.doc_id", "n_bytes", "n_removed", "kept_sha256").collect()
+    got = remove_repeated_text(docs).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
     assert remove_repeated_text(no_docs).count() == 0
 
@@ -139,7 +154,7 @@ def test_a_common_passage_does_not_gather_in_one_bucket(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "_match_text", limited)
     monkeypatch.setattr(repeated_text, "SHARD_BYTES", 8192)
     monkeypatch.setattr(repeated_text, "MANY_RUNS", 100, raising=False)
-    got = remove_repeated_text(table).select("row.doc_id", "n_bytes", "n_removed", "kept_sha256").collect()
+    got = remove_repeated_text(table).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
     assert sorted(map(tuple, got)) == sorted(_cut_one_by_one(table))
 
 
@@ -155,6 +170,24 @@ def test_leaks_are_found_where_they_stand(spark, docs, no_docs):
     assert find_leaks(leaky, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame(
+        [(1, "four words in all"), (2, "one"), (3, "Not here"), (4, "ONE"), (5, "?! .")], "item_id long, text string")
+    texts = ["say four  words\nin ALL one", "four words in", "four words in", "all", "one two one", "one", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(r.doc_id, r.item_id, r.first_word, texts[r.doc_id][r.first_byte : r.end_byte]) for r in find_leaks(docs, benchmark).collect()]
+    assert sorted(found) == [(0, 1, 1, "four  words\nin ALL"), *[(0, i, 5, "one") for i in (2, 4)],
+                             *[(d, i, 0, "one") for d in (4, 5) for i in (2, 4)]]
+
+
+def test_files_are_read_back_by_several_tasks(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(web_archive, "PACKAGE_BYTES", 1000)
+    pages = spark.createDataFrame([(i, "u", f"{i} " * 500) for i in range(12)], "page_id long, url string, html string")
+    files = write_archives(pages.repartition(2), f"{out_dir}/pages")
+    found = read_archives(files).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 12 and len({r.task for r in found}) > 4
+
+
 def test_a_document_shorter_than_an_item_is_compared(spark):
     items = {i: words(60 + i, n).split() for i, n in enumerate((12, 20, 30, 60, 200))}
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")

@@ -31,3 +31,20 @@ def test_empty_corpus(spark, out_dir):
     spark.createDataFrame([], schema).write.parquet(f"{out_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{out_dir}/benchmark.parquet")
     assert corpus_pipeline.run(spark, out_dir).count() == 0
+
+
+def test_one_of_each_group_stays_whatever_the_ids(spark, out_dir):
+    """Made up: unrelated texts with one id, near copies without ids, repeated rows and texts without words."""
+    base, other, third = words(1, 100), words(3, 60), words(4, 60)
+    rows = [(1, other), (1, third), *[(None, f"{base} {i}") for i in range(4)], (2, None), (None, ""), (None, ""), (1, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, out_dir).collect()]
+    near = [r for r in kept if r[1] and r[1].startswith(base)]
+    assert len(near) == 1 and near[0] in rows
+    assert sorted((r for r in kept if r not in near), key=str) == sorted(
+        [(1, other), (1, third), (2, None), (None, ""), (None, "")], key=str)
+
+
+def test_a_corpus_without_labels_stays(spark, out_dir):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, out_dir).count() == 2
