@@ -8,7 +8,9 @@ more than the stage that runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ccpivot.llm.benchmark_leaks import find_leaks
@@ -20,27 +22,39 @@ from ccpivot.llm.repeated_text import remove_repeated_text
 from ccpivot.scratch import Scratch
 from ccpivot.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # A text that its best language model cannot shorten is in none of the languages.
 MAX_BITS_PER_BYTE = 8.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a letter and those in no language of the corpus."""
+    """Drop documents without a letter and those in no language of the corpus.
+
+    Without any label there is no language to compare with, and all stay.
+    """
     model = train_language_model(docs)
+    if not model.languages:
+        log.warning("no document has a language label, so none is dropped for its language")
+        return docs
     named = identify_language(docs, model, keep=[F.struct("*").alias("_row")])
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
     return named.where(known).select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group, the one with the smallest id; those without an id all stay."""
-    groups = near_duplicates(docs).where("doc_id = component_id OR doc_id IS NULL").select("doc_id", "tie")
-    # Different texts may share an id.
-    one = Window.partitionBy("doc_id").orderBy("tie")
-    chosen = groups.distinct().withColumn("_n", F.row_number().over(one)).where("_n = 1 OR doc_id IS NULL").drop("_n")
-    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
-    same = keyed["id"].eqNullSafe(chosen["doc_id"]) & (keyed["text_hash"] == chosen["tie"])
-    return keyed.join(chosen, same, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
+    """Keep one document of each group, that with the smallest id; missing ids come last.
+
+    Documents without words are in no group and stay.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "tie")).alias("first")
+    groups = near_duplicates(docs).where("`group` IS NOT NULL").groupBy("group").agg(first)
+    # Ids may be missing or shared, so id and text together name a document.
+    chosen = groups.select(F.xxhash64("first.doc_id", "first.tie").alias("document"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("document"))
+    has_words = F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = rows.where(has_words).join(chosen, "document", "left_semi").dropDuplicates(["document"])
+    return kept.unionByName(rows.where(~has_words)).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -53,10 +67,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; one or two words in a row are no evidence."""
     # Ids may be missing or shared, so a document is known by its text.
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    leaks = find_leaks(texts, read_table(spark, tables, "benchmark")).select(F.col("doc_id").alias("_leak")).distinct()
+    leaks = find_leaks(texts, read_table(spark, tables, "benchmark")).where("n_words > 2").select(F.col("doc_id").alias("_leak")).distinct()
     return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["_leak"], "left_anti")
 
 
