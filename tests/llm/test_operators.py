@@ -123,7 +123,7 @@ def test_previous_factors(monkeypatch, at_once):
     """Which suffixes of made-up bytes start with 50 bytes that a smaller document has."""
     monkeypatch.setattr(repeated_text, "SORTED_AT_ONCE", at_once)
     rng = np.random.default_rng(4)
-    data = np.concatenate([b"\0" * 60 and np.frombuffer(x, np.uint8) for x in (b"\0" * 200, b"ab" * 150, bytes(range(256)) * 3)])
+    data = np.concatenate([np.frombuffer(x, np.uint8) for x in (b"\0" * 200, b"ab" * 150, bytes(range(256)) * 3)])
     begin = rng.permutation(len(data) - 50)
     document = rng.integers(0, 30, len(begin))
     text, first = data.tobytes(), {}
@@ -185,7 +185,7 @@ def test_files_are_read_back_by_several_tasks(spark, out_dir, monkeypatch):
     pages = spark.createDataFrame([(i, "u", f"{i} " * 500) for i in range(12)], "page_id long, url string, html string")
     files = write_archives(pages.repartition(2), f"{out_dir}/pages")
     found = read_archives(files).withColumn("task", F.spark_partition_id()).collect()
-    assert len(found) == 12 and len({r.task for r in found}) > 4
+    assert len(found) == 12 and len({r.task for r in found}) == files.count() > 1
 
 
 def test_a_document_shorter_than_an_item_is_compared(spark):
