@@ -177,9 +177,10 @@ def train_language_model(docs: DataFrame, most: int = MAX_DOCS_PER_LANGUAGE) ->
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = known.groupBy("lang").agg(F.count("*").alias("_n"))
     most = F.least(F.lit(most), F.greatest(F.lit(1), F.floor(F.lit(MAX_DOCS) / F.count("*").over(Window.partitionBy()))))
+    # One row a language: the model itself has a column for each.
     share = counts.select("lang", (most / F.col("_n")).alias("_share"))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    texts = known.select("doc_id", "text", "lang").join(share, "lang").where(place < F.col("_share"))
+    texts = known.select("doc_id", "text", "lang").join(F.broadcast(share), "lang").where(place < F.col("_share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
