@@ -31,6 +31,8 @@ import re
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -288,6 +290,26 @@ def pivot_round(
     return assigned, residual_edges(live_edges, assigned, vj), next_live
 
 
+@dataclass
+class PreparedGraph:
+    """What PIVOT needs of a graph whatever the seed, checkpointed: see :func:`prepare_graph`."""
+
+    counts: DataFrame
+    vertices: DataFrame
+
+    @property
+    def sparkSession(self) -> SparkSession:
+        return self.counts.sparkSession
+
+
+def prepare_graph(edges: DataFrame | PreparedGraph, keys: Sequence[str] = ()) -> PreparedGraph:
+    """Read ``edges`` once into pair counts and vertices, for any number of PIVOT runs."""
+    if isinstance(edges, PreparedGraph):
+        return edges
+    counts = materialize(pair_counts(edges, keys))
+    return PreparedGraph(counts, vertex_table_from_pairs(counts, keys))
+
+
 @dataclass
 class PivotResult:
     """The outcome of :func:`pivot_clustering`; every table is lazy over checkpoints.
@@ -297,6 +319,7 @@ class PivotResult:
     ``pairs``: the loop-free graph in rank space ``(keys..., lo, hi, mult, ...)``.
     ``assigned``: ``(keys..., r, cluster, is_pivot, round)`` in rank space.
     ``vertices``: the number of vertices over all graphs.
+    ``inside``: ``(keys..., mult)`` of the pairs with both ends in one cluster.
     """
 
     keys: list[str]
@@ -307,6 +330,7 @@ class PivotResult:
     assigned: DataFrame
     rounds: int
     vertices: int = 0
+    inside: DataFrame | None = None
     timings: list[float] = field(default_factory=list)
 
     @property
@@ -342,7 +366,7 @@ class PivotResult:
 
 
 def pivot_setup(
-    edges: DataFrame,
+    edges: DataFrame | PreparedGraph,
     seed: int | None = None,
     *,
     keys: Sequence[str] = (),
@@ -370,8 +394,8 @@ def pivot_setup(
     spark = edges.sparkSession
     # The input is read once: pair counts feed both the vertex table and the
     # rank-space pairs.
-    counts = materialize(pair_counts(edges, keys))
-    vt = vertex_table_from_pairs(counts, keys)
+    graph = prepare_graph(edges, keys)
+    counts, vt = graph.counts, graph.vertices
     if seeds:
         per_seed = F.explode(F.array(*[F.lit(int(x)).cast("long") for x in seeds])).alias("seed")
         vt = vt.select("*", per_seed)
@@ -399,7 +423,7 @@ def pivot_setup(
 
 
 def pivot_clustering(
-    edges: DataFrame,
+    edges: DataFrame | PreparedGraph,
     seed: int | None = None,
     *,
     keys: Sequence[str] = (),
@@ -410,6 +434,7 @@ def pivot_clustering(
     bucket_digits: int = DEFAULT_RANK_BUCKET_DIGITS,
     on_graphs_done: Callable[[PivotResult, list[tuple]], None] | None = None,
     seeds: Sequence[int] | None = None,
+    on_round: Callable[[int, dict[tuple, int]], set[tuple]] | None = None,
 ) -> PivotResult:
     """Cluster ``edges`` ``(keys..., src, dst)`` with seeded parallel PIVOT.
 
@@ -418,7 +443,10 @@ def pivot_clustering(
     the seed.  ``seeds`` runs one graph per seed and key, with a ``seed`` key
     column in every result table.  ``on_graphs_done(result, keys)`` is called
     as soon as some graphs (for example the seeds of a batch) have no live
-    vertex left.  If
+    vertex left.  ``on_round(round, settled)`` is called after each round with
+    the disagreements that are final for each graph still running, on distinct
+    pairs without loops, and returns the graphs to give up; it is meant for a few
+    graphs.  If
     ``max_rounds`` is reached with live vertices the run fails rather than
     return a partial clustering.
     """
@@ -437,10 +465,12 @@ def pivot_clustering(
     by_key = bool(on_graphs_done and keys)
 
     live = R.select(*keys, F.col("rank").alias("r"))
-    live_edges = pairs.select(*keys, "lo", "hi", "lo_hub", "hi_hub")
+    live_edges = pairs.select(*keys, "lo", "hi", "mult", "lo_hub", "hi_hub")
     n_live, n_edges, hubs_r = n, 1, result.hubs_r
     live_keys = {tuple(r) for r in R.select(*keys).distinct().collect()} if by_key else None
     parts: list[DataFrame] = []
+    inside = [pairs.select(*keys, "mult").limit(0)]
+    settled = _RoundTotals(keys, pairs) if on_round else None
     k = 0
     while n_live > 0:
         k += 1
@@ -478,7 +508,14 @@ def pivot_clustering(
                 hubs_r = None  # every hub is assigned: no more hub rows to split off
             n_live, n_edges = int(counts["live"]), int(counts["edge"])
             live = state.where(F.col("kind") == "live").select(*keys, "r")
-            live_edges = state.where(F.col("kind") == "edge").select(*keys, "lo", "hi", "lo_hub", "hi_hub")
+            live_edges = state.where(F.col("kind") == "edge").select(*keys, "lo", "hi", "mult", "lo_hub", "hi_hub")
+            inside.append(state.where(F.col("kind") == "inside").select(*keys, "mult"))
+            if settled is not None and (lost := on_round(k, settled.add(state, assigned_k))):
+                kept = F.lit(True)
+                for key in lost:
+                    kept &= ~reduce(and_, (F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(keys, key)))
+                live, live_edges = live.where(kept), live_edges.where(kept)
+                n_live, n_edges = settled.drop(lost)
         result.timings.append(time.time() - tr)
         if by_key:
             # The graphs of a batch are few: their live set comes with the counts.
@@ -486,14 +523,52 @@ def pivot_clustering(
             done_now = sorted(live_keys - still)
             live_keys = still
             if done_now:
-                result.assigned, result.rounds = _union_all(parts), k
+                result.assigned, result.rounds, result.inside = _union_all(parts), k, _union_all(inside)
                 on_graphs_done(result, done_now)
+    result.inside = _union_all(inside)
     if k:
         result.assigned, result.rounds = _union_all(parts), k
     log.info("pivot: %d rounds in %.2fs", k, time.time() - t0)
     return result
 
 
+class _RoundTotals:
+    """Disagreements that are final, per graph, added up round by round.
+
+    Every pair is settled when the first of its ends is assigned: a neighbour
+    is lost unless both ends join one cluster, and so is every pair of members
+    that aren't neighbours.
+    """
+
+    def __init__(self, keys: Sequence[str], pairs: DataFrame):
+        self.keys = list(keys)
+        self.all_pairs = {tuple(r)[:-1]: r[-1] for r in pairs.groupBy(*keys).count().collect()}
+        self.within: dict[tuple, int] = {}
+        self.live: dict[tuple, tuple[int, int]] = {}
+
+    def add(self, state: DataFrame, assigned: DataFrame) -> dict[tuple, int]:
+        """Count a round's result, and return the disagreements settled so far in the graphs it touched."""
+        kind = F.col("kind")
+        counts = state.groupBy(*self.keys).agg(*[F.count_if(kind == x) for x in ("live", "edge", "inside")]).collect()
+        found = {tuple(r)[:-3]: tuple(r)[-3:] for r in counts}
+        sizes = assigned.groupBy(*self.keys, "cluster").agg(F.count(F.lit(1)).alias("size"))
+        within = sizes.groupBy(*self.keys).agg(F.expr("sum(size * (size - 1) div 2)")).collect()
+        out = {}
+        for *key, n in within:
+            key = tuple(key)
+            live, edges, inside = found.get(key, (0, 0, 0))
+            self.live[key] = live, edges
+            self.within[key] = self.within.get(key, 0) + n - 2 * inside
+            out[key] = self.all_pairs.get(key, 0) - edges + self.within[key]
+        return out
+
+    def drop(self, keys: set[tuple]) -> tuple[int, int]:
+        """Forget some graphs; live vertices and pairs of the others."""
+        for key in keys:
+            self.live.pop(key, None)
+        return sum(v for v, _ in self.live.values()), sum(e for _, e in self.live.values())
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -511,25 +586,32 @@ def _state_metrics() -> list[Column]:
     ]
 
 
-def _as_state(df: DataFrame, keys: Sequence[str], kind: str) -> DataFrame:
+def _as_state(df: DataFrame, keys: Sequence[str], kind: Column) -> DataFrame:
     """Rows of one kind in the shared round schema; missing columns are NULL."""
     none_l = F.lit(None).cast("long")
     none_b = F.lit(None).cast("boolean")
-    cols = {"r": none_l, "cluster": none_l, "is_pivot": none_b, "lo": none_l, "hi": none_l,
-            "lo_hub": none_b, "hi_hub": none_b}
+    cols = {"r": none_l, "lo": none_l, "hi": none_l, "mult": none_l, "lo_hub": none_b, "hi_hub": none_b}
     have = set(df.columns)
-    return df.select(*keys, F.lit(kind).alias("kind"),
+    return df.select(*keys, kind.alias("kind"),
                      *[F.col(c) if c in have else v.alias(c) for c, v in cols.items()])
 
 
 def _next_state(live_edges: DataFrame, live: DataFrame, assigned: DataFrame, vj: VertexJoin) -> DataFrame:
-    """The next round's live vertices and pairs, as ``live`` and ``edge`` rows."""
+    """The next round's live vertices and pairs, as ``live`` and ``edge`` rows.
+
+    Pairs that this round put into one cluster come along as ``inside`` rows, so
+    that scoring needs no second pass over the graph.
+    """
     keys = vj.keys
     gone = assigned.select(*keys, "r")
     next_live = live.join(F.broadcast(gone) if vj.broadcast else gone, [*keys, "r"], "left_anti")
-    return _as_state(next_live, keys, "live").unionByName(
-        _as_state(residual_edges(live_edges, assigned, vj), keys, "edge")
-    )
+    lab = live_edges
+    for end in ("lo", "hi"):
+        lab = vj.join(lab, end, assigned.select(*keys, "r", F.col("cluster").alias(f"c_{end}")), "left")
+    inside = F.col("c_lo") == F.col("c_hi")
+    lab = lab.where(inside | (F.col("c_lo").isNull() & F.col("c_hi").isNull()))
+    kind = F.when(inside, "inside").otherwise("edge")
+    return _as_state(next_live, keys, F.lit("live")).unionByName(_as_state(lab, keys, kind))
 
 
 def _assigned_schema(R: DataFrame, keys: Sequence[str]) -> StructType:
@@ -550,8 +632,8 @@ def pivot_scores(result: PivotResult) -> DataFrame:
 
     disagreements = sum over clusters of size*(size-1)/2 + edge rows
     - 2 * (edge rows inside one cluster, loops and repeats included).
-    Computed from cluster sizes and one labelled pass over the distinct pairs,
-    never by pairing the members of a cluster.
+    Computed from cluster sizes and the pairs that the rounds put into one
+    cluster, never by pairing the members of a cluster.
     """
     k = result.keys
     sizes = result.assigned.groupBy(*k, "cluster").agg(
@@ -562,19 +644,16 @@ def pivot_scores(result: PivotResult) -> DataFrame:
         F.expr("sum(size * (size - 1) div 2)").alias("within"),
         F.max("_last").alias("rounds"),
     )
-    lab = result.labeled_pairs()
-    same = F.col("c_lo") == F.col("c_hi")
-    pair_stats = lab.groupBy(*k).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum(F.when(same, 1).otherwise(0)).cast("long").alias("intra_pairs"),
-        F.sum(F.when(same, F.col("mult")).otherwise(0)).cast("long").alias("intra_mult"),
-    )
+    # Apart from the others, so that a plan that doesn't want it leaves it out.
+    all_pairs = result.pairs.groupBy(*k).agg(F.count(F.lit(1)).alias("pairs"))
+    inside = result.inside.groupBy(*k).agg(
+        F.count(F.lit(1)).alias("intra_pairs"), F.sum("mult").alias("intra_mult"))
     vstats = result.ranks.groupBy(*k).agg(
         F.count(F.lit(1)).alias("vertices"),
         F.expr("sum(degree) div 2").alias("edge_rows"),
         F.sum("loops").cast("long").alias("loops"),
     )
-    out = _combine(k, vstats, [cluster_stats, pair_stats])
+    out = _combine(k, vstats, [cluster_stats, all_pairs, inside])
 
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("long")

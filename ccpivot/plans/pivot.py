@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,6 +208,28 @@ def cluster_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     ])
 
 
+def pruned_seed_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(seed, lost_round, disagreements)`` of seeds 42 to 51; losers are given up as soon as that is certain."""
+    return search.pruned_trials(edges_table(spark, tables_dir), range(42, 52))
+
+
+def seed_batch_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(batch_size, seed, disagreements)`` of seeds 42 to 45 in batches of one, two and four.
+
+    The time that each size took is logged as a warning; the graph is read once
+    before the first.
+    """
+    graph = pv.prepare_graph(edges_table(spark, tables_dir))
+    out = None
+    for size in (1, 2, 4):
+        start = time.monotonic()
+        trials = search.seed_trials(graph, SEARCH_SEEDS, batch_size=size)
+        log.warning("batches of %d seeds: %.1f s for %d seeds", size, time.monotonic() - start, len(SEARCH_SEEDS))
+        scored = trials.select(F.lit(size).cast("long").alias("batch_size"), "seed", "disagreements")
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
 def _write_improved(spark: SparkSession, found: improve.Improved, output_dir: str | None, label: str) -> DataFrame:
     out = output_dir or _new_output(spark, label)
     log.warning("%s: %d disagreements before, %d after %d steps, written to %s",
