@@ -8,7 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ccpivot.operators import improve, search
+from ccpivot.operators import bound, improve, search
 from ccpivot.operators import pivot as pv
 from ccpivot.scratch import Scratch
 from ccpivot.sources.tables import edges_table
@@ -252,6 +252,20 @@ def merge_pivot_clusters(spark: SparkSession, tables_dir: str, output_dir: str |
     return _write_improved(spark, improve.merge_clusters(_run(spark, tables_dir)), output_dir, "merge-clusters")
 
 
+def optimum_lower_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(src, dst, third)``: bad triangles that share no pair, each of which costs any clustering a disagreement.
+
+    Their number is logged as a warning, beside the disagreements of the seed-42
+    clustering on the same pairs.
+    """
+    edges = edges_table(spark, tables_dir)
+    packed = pv.materialize(bound.pack_bad_triangles(edges))
+    least = packed.where("third IS NOT NULL").count() // 2
+    score = pv.pivot_scores(pv.pivot_clustering(edges, SEED)).select(F.expr("within + pairs - 2 * intra_pairs")).first()[0]
+    log.warning("no clustering has fewer than %d disagreements; PIVOT with seed %d has %d", least, SEED, score)
+    return packed
+
+
 def open_ended_seed_search(spark: SparkSession, tables_dir: str, log_path: str | None = None,
                            trials: int | None = 4, first_seed: int | None = None,
                            batch_size: int = 4) -> DataFrame:

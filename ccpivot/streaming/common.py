@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ccpivot.scratch import Scratch
 
@@ -51,6 +52,13 @@ class StreamState:
             return self.spark.createDataFrame([], schema + ", batch long")
         return self.spark.read.schema(schema + ", batch long").parquet(path)
 
+    def read_last(self, table: str, schema: str, before: int | None = None) -> DataFrame:
+        """The rows of the last micro-batch that wrote ``table``, or of the last one ``before`` a batch."""
+        rows = self.read(table, schema)
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        return rows.where(F.col("batch") == rows.agg(F.max("batch")).first()[0]).drop("batch")
+
     def run(self, query_builder, available_now: bool = True):
         """Start the stream; with ``available_now`` process what is there and stop."""
         writer = query_builder.option("checkpointLocation", self.checkpoint)
