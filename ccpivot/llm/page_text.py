@@ -40,8 +40,11 @@ ENDS = {
 }
 _PARAGRAPH_STOPS = frozenset("td th table caption button object li".split())
 _HEAD_ONLY = frozenset("head title meta link style script base noscript template html".split())
+# Form fields whose value shows.
+_SHOWN_INPUTS = frozenset("submit reset button text search email url tel number".split())
 # Columns are padded up to this width; wider cells only get a gap after them.
 MAX_PADDING = 40
+MAX_SPAN = 1000
 # Elements nested deeper than this become neighbours, as in browsers.
 MAX_DEPTH = 512
 ROWS_PER_SLICE = 256
@@ -50,6 +53,7 @@ _TOKEN = re.compile(
     r"<!--(?:.*?-->|.*)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)"
     r"(?P<attributes>(?:[^>\"']|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*>?",
     re.S)
+_LINE_BREAK = re.compile(r"\r?\n")
 _STYLE_HIDES = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
@@ -63,7 +67,7 @@ class Element:
         self.tag, self.attributes, self.drawn, self.children = tag, attributes, drawn, []
 
     def is_apart(self) -> bool:
-        return self.tag in ("select", "option") or self.drawn and self.tag in APART
+        return self.tag in ("select", "option", "input") or self.drawn and self.tag in APART
 
     def attribute(self, name: str) -> str | None:
         """An attribute's value, empty if it has none, or None without the attribute."""
@@ -72,14 +76,31 @@ class Element:
                 return unescape("".join(values))
         return None
 
+    def span(self, name: str) -> int:
+        """The columns or rows that a table cell spans; 0 rows stand for all that follow in its section."""
+        value = self.attribute(name) or ""
+        return min(int(value), MAX_SPAN) if re.fullmatch(r"[0-9]{1,5}", value) else 1
+
     def is_hidden(self) -> bool:
         if self.tag in HIDDEN or self.drawn and self.tag in UNDRAWN:
             return True
+        if self.tag == "dialog" and self.attribute("open") is None:
+            return True
         a = self.attributes.lower()
-        if "hidden" not in a and "none" not in a and "collapse" not in a:
+        if not any(word in a for word in ("hidden", "none", "collapse", "popover")):
             return False
-        return (self.attribute("hidden") is not None or bool(_STYLE_HIDES.search(self.attribute("style") or ""))
-                or self.tag == "input")
+        return (self.attribute("hidden") is not None or self.attribute("popover") is not None
+                or bool(_STYLE_HIDES.search(self.attribute("style") or "")))
+
+    def shown_children(self) -> list:
+        """What of the content shows: a closed ``details`` has only its summary, a ``select`` some options."""
+        if self.tag == "select":
+            return self.shown_options()
+        if self.tag == "details" and self.attribute("open") is None:
+            return [e for e in self.children if isinstance(e, Element) and e.tag == "summary"][:1]
+        if self.tag == "input" and (self.attribute("type") or "text").lower() in _SHOWN_INPUTS:
+            return [self.attribute("value") or ""]
+        return self.children
 
     def shown_options(self) -> list[Element]:
         """The options of a select that show: all of a list box, or the chosen one of a menu."""
@@ -154,6 +175,8 @@ def build_tree(html: str) -> Element:
         elif tag not in VOID and len(stack) < MAX_DEPTH:
             stack.append(element)
             n_open[tag] = n_open.get(tag, 0) + 1
+            if tag == "pre" and (line_break := _LINE_BREAK.match(html, at)):
+                at = line_break.end()
     if at < len(html):
         stack[-1].children.append(unescape(html[at:]))
     return root
@@ -198,9 +221,39 @@ class _Flow:
             self.line.append(line)
 
 
-def _format_table(rows: list[list[tuple[str, int]]]) -> list[str]:
-    """Rows of ``(cell text, columns it spans)`` as lines with the cells of a column below each other."""
+def _fill_spanned(rows: list[list[tuple[str, int, int]] | None]) -> list[list[tuple[str, int]]]:
+    """Rows of ``(cell text, columns it spans)``, with empty cells below those that span rows.
+
+    The input's cells also have the number of rows they span.  None begins a new
+    section of the table, which no cell reaches into.  Rows without cells are left out.
+    """
+    out, held = [], []
+    for row in rows:
+        if row is None:
+            held = []
+            continue
+        filled, column, new, above = [], 0, [], iter([*held, (float("inf"), 0, 0)])
+        at, width, _ = next(above)
+        for text, across, down in row:
+            while at <= column:
+                if at + width > column:
+                    filled.append(("", at + width - column))
+                    column = at + width
+                at, width, _ = next(above)
+            filled.append((text, across))
+            if down > 1:
+                new.append((column, across, down))
+            column += across
+        held = sorted((c, across, down - 1) for c, across, down in held + new if down > 1)
+        if row:
+            out.append(filled)
+    return out
+
+
+def _format_table(spanning: list[list[tuple[str, int, int]] | None]) -> list[str]:
+    """Rows of ``(cell text, columns, rows it spans)`` as lines with the cells of a column below each other."""
     widths: dict[int, int] = {}
+    rows = _fill_spanned(spanning)
     for row in rows:
         column = 0
         for text, span in row:
@@ -224,7 +277,7 @@ def render(root: Element) -> str:
     """The visible text below ``root``."""
     flow = _Flow()
     outer: list[_Flow] = []
-    tables: list[list[list[tuple[str, int]]]] = []
+    tables: list[list[list[tuple[str, int, int]] | None]] = []
     lists: list[list] = []
     preformatted = 0
     todo: list[tuple[object, bool]] = [(root, False)]
@@ -241,7 +294,7 @@ def render(root: Element) -> str:
                 flow.end_line(even_empty=True)
                 continue
             if tag in ("td", "th") and tables:
-                if not tables[-1]:
+                if not tables[-1] or tables[-1][-1] is None:
                     tables[-1].append([])
                 outer.append(flow)
                 flow = _Flow()
@@ -250,6 +303,8 @@ def render(root: Element) -> str:
                 flow.blank = flow.blank or tag in SPACED and not (tag in ("ul", "ol") and lists)
             if tag == "tr" and tables:
                 tables[-1].append([])
+            elif tag in ("thead", "tbody", "tfoot") and tables:
+                tables[-1].append(None)
             elif tag == "table":
                 tables.append([])
             elif tag in ("ul", "ol", "menu"):
@@ -274,20 +329,18 @@ def render(root: Element) -> str:
                 flow.inline("---")
                 flow.end_line()
             todo.append((node, True))
-            children = node.shown_options() if tag == "select" else node.children
-            todo.extend((child, False) for child in reversed(children))
+            todo.extend((child, False) for child in reversed(node.shown_children()))
             continue
         if tag in ("td", "th") and tables:
             flow.end_line()
-            span = node.attribute("colspan") or "1"
-            tables[-1][-1].append(("\n".join(flow.lines), min(max(int(span), 1), 1000) if re.fullmatch(r"\d{1,4}", span) else 1))
+            tables[-1][-1].append(("\n".join(flow.lines), max(node.span("colspan"), 1), node.span("rowspan") or MAX_SPAN))
             flow = outer.pop()
             continue
         if tag in BLOCKS:
             flow.end_line()
             flow.marker = "" if tag == "li" else flow.marker
         if tag == "table":
-            for line in _format_table([row for row in tables.pop() if row]):
+            for line in _format_table(tables.pop()):
                 flow.line.append(line)
                 flow.end_line()
         elif tag in ("ul", "ol", "menu"):

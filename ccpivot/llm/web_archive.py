@@ -1,9 +1,10 @@
 """Web archives: WARC records inside ZIP packages, written by tasks and read by byte range.
 
-A package holds two members, both stored without compression of their own: the
-records, each a gzip member, and an index line per record with its place.  The
-reader parses the ZIP directory itself, plain or ZIP64, so it can fetch any
-record from shared storage without unpacking the rest.
+A package written here holds two members, both stored without compression of
+their own: the records, each a gzip member, and an index line per record with its
+place.  The reader parses the ZIP directory itself, plain or ZIP64, so it can fetch
+any record from shared storage without unpacking the rest.  It follows all stored
+indexes to the archives they name, so packages with several of them are read whole.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from ccpivot.llm.files import open_for_ranges, open_new_file
 
-RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+RECORDS, INDEX = "data.warc.gz", "index.cdxj"
 # Payloads from this size on are stored once.
 MIN_SHARED_BYTES = 100
 # A package is closed once its records take this many bytes.
@@ -131,11 +133,29 @@ def zip_members(f: pa.NativeFile) -> dict[str, Member]:
 
 
 def read_records(f: pa.NativeFile) -> Iterator[dict]:
-    """Every record of a package, found through its index; neighbours are fetched together."""
+    """Every record of a package, found through its indexes; neighbours are fetched together.
+
+    A record that several indexes list comes once.  An archive that no index
+    lists is an error, since its records would be lost.
+    """
     members = zip_members(f)
-    index, records = members[INDEX], members[RECORDS]
-    lines = f.read_at(index.size, index.offset).splitlines()
-    places = [(int(x["offset"]), int(x["length"])) for x in (json.loads(line.split(b" ", 2)[2]) for line in lines)]
+    archives = {name.removeprefix(ARCHIVES): m for name, m in members.items() if name.startswith(ARCHIVES) and m.size}
+    listed: dict[str, set[tuple[int, int]]] = {name: set() for name in archives}
+    for name, member in members.items():
+        if name.startswith(INDEXES) and re.search(r"\.cdxj?(\.gz)?$", name):
+            lines = f.read_at(member.size, member.offset)
+            for line in (gzip.decompress(lines) if name.endswith(".gz") else lines).splitlines():
+                # Lines of another form are headers.
+                if b" {" in line and not line.startswith(b"!"):
+                    place = json.loads(line[line.index(b" {") :])
+                    listed[place["filename"]].add((int(place["offset"]), int(place["length"])))
+    for name, places in listed.items():
+        if not places:
+            raise ValueError(f"no index lists the records of {name}")
+        yield from _records_at(f, archives[name], sorted(places))
+
+
+def _records_at(f: pa.NativeFile, records: Member, places: list[tuple[int, int]]) -> Iterator[dict]:
     i = 0
     while i < len(places):
         j = i + 1
@@ -154,18 +174,18 @@ class _Package:
     def __init__(self, folder: str, stem: str):
         self.uri, self.out = open_new_file(folder, stem, ".wacz")
         self.zip = zipfile.ZipFile(io.BufferedWriter(_Raw(self.out)), "w", zipfile.ZIP_STORED, allowZip64=True)
-        self.records = self.zip.open(zipfile.ZipInfo(RECORDS), "w", force_zip64=True)
+        self.records = self.zip.open(zipfile.ZipInfo(ARCHIVES + RECORDS), "w", force_zip64=True)
         self.lines, self.size = [], 0
 
     def add(self, member: bytes, page_id: int | None) -> None:
-        place = json.dumps({"offset": self.size, "length": len(member), "page_id": page_id})
+        place = json.dumps({"filename": RECORDS, "offset": self.size, "length": len(member), "page_id": page_id})
         self.lines.append(f"- {re.sub(r'[^0-9]', '', CAPTURED)} {place}\n")
         self.records.write(member)
         self.size += len(member)
 
     def close(self) -> tuple[str, int]:
         self.records.close()
-        self.zip.writestr(zipfile.ZipInfo(INDEX), "".join(self.lines))
+        self.zip.writestr(zipfile.ZipInfo(INDEXES + INDEX), "".join(self.lines))
         self.zip.close()
         self.zip.fp = None
         self.out.close()
