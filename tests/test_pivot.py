@@ -155,3 +155,23 @@ def test_no_python_udf_or_cartesian_product_in_round_plans(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     for bad in ("PythonUDF", "BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
+
+
+def test_pairs_meet_the_ranks_of_all_seeds_at_once(spark):
+    from ccpivot.operators.pivot import pair_counts, rank_space_pairs, rank_vertices, vertex_table
+
+    edges = edges_df(spark, [(1, 2), (2, 1), (2, 3), (3, 4), (4, 4), (5, 1), (6, 2)])
+    counts, vertices = pair_counts(edges), vertex_table(edges)
+    per_seed = {s: rank_vertices(vertices, s).select(F.lit(s).cast("long").alias("seed"), "id", "rank") for s in (7, 8)}
+    together = rank_space_pairs(counts, per_seed[7].unionByName(per_seed[8]), seeds=[7, 8])
+    for s, ranks in per_seed.items():
+        alone = rank_space_pairs(counts, ranks.drop("seed"))
+        found = together.where(F.col("seed") == s).select(*alone.columns)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, alone.collect()))
+
+
+def test_tables_between_steps_are_read_by_column(spark):
+    from ccpivot.operators.pivot import materialize
+
+    table = materialize(spark.range(10).selectExpr("id", "id * 2 AS twice"))
+    assert table.inputFiles() and table.agg(F.sum("twice")).first()[0] == 90
