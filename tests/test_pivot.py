@@ -175,3 +175,38 @@ def test_tables_between_steps_are_read_by_column(spark):
 
     table = materialize(spark.range(10).selectExpr("id", "id * 2 AS twice"))
     assert table.inputFiles() and table.agg(F.sum("twice")).first()[0] == 90
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+@pytest.mark.parametrize("packed_rows", [0, 250_000])
+def test_graphs_too_large_for_row_broadcasts(spark, no_broadcasts, monkeypatch, packed_rows):
+    from ccpivot.operators import pivot
+
+    monkeypatch.setattr(pivot, "MAX_PACKED_ROWS", packed_rows)
+    # More vertices than a row of a packed set holds.
+    pairs = random_graph(14, 2500, 6000) + [(0, v) for v in range(1, 300)]
+    rank = ranks_for({v for p in pairs for v in p}, 5)
+    cluster, rounds, _ = synchronous_pivot(pairs, rank)
+    res = pivot_clustering(edges_df(spark, pairs), seeds=[5, 6], hub_min_degree=100)
+    rows = res.vertex_rounds().where("seed = 5").collect()
+    assert {r.id: (r.cluster, r.round) for r in rows} == {v: (c, rounds[v]) for v, c in cluster.items()}
+    inside = sum(cluster[a] == cluster[b] for a, b in pairs)
+    sizes = [list(cluster.values()).count(c) for c in set(cluster.values())]
+    assert pivot_scores(res).where("seed = 5").first().disagreements == sum(n * (n - 1) // 2 for n in sizes) + len(pairs) - 2 * inside
+
+
+def test_a_round_moves_no_pairs_to_drop_those_of_assigned_vertices(spark, no_broadcasts):
+    from ccpivot.operators.pivot import VertexJoin, pivot_round
+
+    res = pivot_clustering(edges_df(spark, random_graph(15, 60, 150)), seed=1)
+    live = res.ranks.select(F.col("rank").alias("r"))
+    _, left, _ = pivot_round(res.pairs, live, VertexJoin([], False, packed=True))
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
