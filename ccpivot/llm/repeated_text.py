@@ -46,6 +46,8 @@ MANY_RUNS = 1 << 16
 # each anchor that a shard has settled.  From _SETTLED_RUNS on, a shard tells the logarithm of its number of such runs.
 _SIZE, _MANY, _FIRST = 63, 64, 128
 _SETTLED_RUNS = 64
+# What finding passages needs of a shard; only the last step reads the other columns.
+_TEXT_COLUMNS = ["id", "tie", "text"]
 _NULL_ID = np.iinfo(np.int64).min
 _NOTES = "shard int, bucket int, settled boolean, data binary"
 _NOTE_TYPES = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("settled", pa.bool_()), ("data", pa.binary())])
@@ -126,8 +128,9 @@ def _open_shard(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.n
 def _send_anchors(buckets: int):
     def run(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        _, ids, data, offsets = _open_shard(table)
+        ids, data, offsets = _open_shard(table.select(_TEXT_COLUMNS))[1:]
         start, size, hashes = anchor_runs(data, offsets)
+        del data
         order = np.argsort(hashes, kind="stable")
         start, size, hashes = start[order], size[order], hashes[order]
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
@@ -238,7 +241,7 @@ def _send_text(buckets: int):
         if not len(table) or not len(runs):
             return _notes([])
         shard = table["shard"][0].as_py()
-        _, ids, data, offsets = _open_shard(table)
+        ids, data, offsets = _open_shard(table.select(_TEXT_COLUMNS))[1:]
         start, size, bucket, many = _read_runs(runs)
         owner = ids[np.searchsorted(offsets, start, side="right") - 1]
         later = _is_later(_hash_spans(data, offsets, start, size + LENGTH - 1), owner)
@@ -367,12 +370,13 @@ def _cut(with_text: bool, schema: pa.Schema):
             return schema.empty_table()
         table, _, data, offsets = _open_shard(table)
         (start, mask), _ = _unpack(masks["data"].to_pylist(), "<u4", "<u8")
-        change = np.zeros(len(data) + 1, np.int32)
+        # At most LENGTH windows cover a byte.
+        change = np.zeros(len(data) + 1, np.int16)
         for k in range(LENGTH - ANCHOR + 1):
             begin = start[(mask >> np.uint64(k)) & np.uint64(1) == 1].astype(np.int64) + k
             np.add.at(change, begin, 1)
             np.add.at(change, begin + LENGTH, -1)
-        gone = np.cumsum(change[:-1], dtype=np.int32, out=change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int16, out=change[:-1]) > 0
         rows = []
         for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
             cut = gone[a:b]

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-# Bytes of text handled at once; each byte needs about 40 bytes of working memory.
-CHUNK_BYTES = 1 << 21
+# Bytes of text handled at once; each byte needs about 40 bytes of working memory, in every task of an executor.
+CHUNK_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -133,6 +134,18 @@ def test_previous_factors(monkeypatch, at_once):
     assert repeated_text.earlier_matches(data, begin, document).tolist() == want
 
 
+def test_anchors_need_little_memory():
+    """Looking for anchors takes a bounded amount of memory beside the text, here random letters made up for the test."""
+    data = np.random.default_rng(1).integers(97, 123, 4 << 20).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        repeated_text.anchor_runs(data, np.arange(0, len(data) + 1, 4096))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 << 20
+
+
 def test_repeated_text_matches_brute_force(docs, no_docs):
     want = _cut_one_by_one(docs)
     got = remove_repeated_text(docs).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
